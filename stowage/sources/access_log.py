@@ -28,6 +28,23 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 PARSED_COLUMNS = FIELDS + ["referer", "agent"]
 
 
+def raw_fields(line: str | Column = "line") -> Column:
+    """The access-log groups as written (all text); NULL when the line does not parse.
+
+    ``referer`` and ``agent`` are NULL for common-format lines.
+    """
+    g = regex_groups(line, COMMON_OR_COMBINED, FIELDS + ["tail", "referer", "agent"])
+    combined = g["tail"] != ""
+    return F.when(
+        g.isNotNull(),
+        F.struct(
+            *[g[n].alias(n) for n in FIELDS],
+            F.when(combined, g["referer"]).alias("referer"),
+            F.when(combined, g["agent"]).alias("agent"),
+        ),
+    )
+
+
 def parse_line(line: str | Column = "line") -> Column:
     """Struct of the eleven access-log fields; NULL when the line does not parse.
 
