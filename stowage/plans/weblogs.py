@@ -32,10 +32,20 @@ def _web_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_log")
 
 
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """Each event id once: its earliest arrival (ties broken by the line text).
+
+    One aggregation on ``event_id``; partial aggregation drops most replays
+    before the shuffle.
+    """
+    first = F.min(F.struct("received_at", "line")).alias("first")
+    return log.groupBy("event_id").agg(first).select("event_id", "first.received_at", "first.line")
+
+
 def parsed_events(log: DataFrame, distinct_events: bool = False) -> DataFrame:
     """Lines that parse, with their event id; optionally each event id once."""
     if distinct_events:
-        log = log.dropDuplicates(["event_id"])
+        log = first_arrivals(log)
     p = log.select("event_id", parse_line("line").alias("p")).where(F.col("p").isNotNull())
     return p.select("event_id", *[F.col("p")[c].alias(c) for c in PARSED_COLUMNS])
 
@@ -102,8 +112,6 @@ def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_access_log_to(_web_log(spark, data_dir), work_dir(spark, "parsed_log"))
 
 
-LOG_REJECTED_LINES_COLUMNS = ["event_id", "received_at", "line"]
-
 
 def log_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(_web_log(spark, data_dir)).select("event_id", "received_at", "line", "reason")
@@ -190,7 +198,9 @@ def log_distinct_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _TIME_SQL = f"strptime(regexp_extract(line, '^{_LOG_RE}$', 4), '%d/%b/%Y:%H:%M:%S %z')"
 
 LOG_STATUS_BY_HOUR_SQL = f"""
-WITH e AS (SELECT DISTINCT event_id, line FROM web_log WHERE regexp_full_match(line, '{_LOG_RE}'))
+WITH f AS (SELECT event_id, line FROM web_log
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, line) = 1),
+e AS (SELECT * FROM f WHERE regexp_full_match(line, '{_LOG_RE}'))
 SELECT date_trunc('hour', timezone('UTC', {_TIME_SQL})) AS hour,
        TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 8) AS INTEGER) AS status,
        count(*)::BIGINT AS requests,
@@ -217,7 +227,9 @@ def log_status_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_BYTES_BY_URI_SQL = f"""
-WITH e AS (SELECT DISTINCT event_id, line FROM web_log WHERE regexp_full_match(line, '{_LOG_RE}'))
+WITH f AS (SELECT event_id, line FROM web_log
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, line) = 1),
+e AS (SELECT * FROM f WHERE regexp_full_match(line, '{_LOG_RE}'))
 SELECT split_part(regexp_extract(line, '^{_LOG_RE}$', 6), '?', 1) AS path,
        count(*)::BIGINT AS requests,
        coalesce(sum(TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 9) AS INTEGER)), 0)::BIGINT AS bytes
