@@ -6,7 +6,7 @@ code generation and work the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every character from U+0000 through U+0020 (controls and the space) counts
@@ -38,19 +38,39 @@ def matches(c: str | Column, pattern: str) -> Column:
     return _col(c).rlike(rf"\A(?:{pattern})\z")
 
 
-def regex_groups(c: str | Column, pattern: str, names: list[str]) -> Column:
-    """All groups of one whole-string match as a struct; NULL when no match.
+def regex_group_array(c: str | Column, pattern: str, groups: int) -> Column:
+    """All groups of one whole-string match as an array of strings; NULL when no match.
 
-    The match runs once: the groups are joined with a control character by
-    ``regexp_replace`` and split again, instead of one ``regexp_extract`` per
-    group. A group that did not take part in the match comes back as ''.
+    The groups are joined with a control character by one ``regexp_replace``
+    and split again, instead of one ``regexp_extract`` per group. A group
+    that did not take part in the match comes back as ''. Select this into
+    its own column before reading several groups from it, so that the match
+    runs once per row.
     """
     sep = "\u0001"
     anchored = rf"\A(?:{pattern})\z"
-    replacement = sep.join(f"${i}" for i in range(1, len(names) + 1))
-    parts = F.split(F.regexp_replace(_col(c), anchored, replacement), sep)
-    fields = [F.get(parts, i).alias(n) for i, n in enumerate(names)]
-    return F.when(_col(c).rlike(anchored), F.struct(*fields))
+    replacement = sep.join(f"${i}" for i in range(1, groups + 1))
+    return F.when(_col(c).rlike(anchored), F.split(F.regexp_replace(_col(c), anchored, replacement), sep))
+
+
+def regex_groups(c: str | Column, pattern: str, names: list[str]) -> Column:
+    """All groups of one whole-string match as a struct of strings; NULL when no match."""
+    parts = regex_group_array(c, pattern, len(names))
+    return F.when(parts.isNotNull(), F.struct(*[F.get(parts, i).alias(n) for i, n in enumerate(names)]))
+
+
+def with_regex_groups(df: DataFrame, c: str | Column, pattern: str, names: list[str], into: str) -> DataFrame:
+    """Add a struct column ``into`` holding the groups, matching each row once.
+
+    The group array is projected first and the struct built from it in a
+    second projection; the optimizer keeps the two apart because the array
+    is not cheap and is read several times.
+    """
+    tmp = f"__{into}_groups"
+    staged = df.withColumn(tmp, regex_group_array(c, pattern, len(names)))
+    parts = F.col(tmp)
+    fields = F.struct(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+    return staged.withColumn(into, F.when(parts.isNotNull(), fields)).drop(tmp)
 
 
 def tokenize(c: str | Column) -> Column:

@@ -126,6 +126,29 @@ def _literal(v: object) -> str:
     return f"'{_escape(v)}'" if isinstance(v, str) else str(v)
 
 
+def cluster_for_buckets(
+    df: DataFrame,
+    partition_cols: list[str],
+    bucket_col: str,
+    buckets: int,
+    tasks_per_bucket: int | None = None,
+) -> DataFrame:
+    """Range-partition rows on (partition values, bucket id, salt) before a bucketed write.
+
+    The bucket id is Spark's own (Murmur3 hash modulo the bucket count), so
+    most write tasks hold one bucket of one partition and write one file;
+    the salt spreads a hot key (one origin can hold a tenth of the rows)
+    over ``tasks_per_bucket`` tasks instead of one. Without a value the
+    number follows ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    per_bucket = tasks_per_bucket or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // buckets)
+    bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(per_bucket))
+    keys = [F.col(c) for c in partition_cols] + [bucket_id, salt]
+    return df.repartitionByRange(buckets * per_bucket, *keys)
+
+
 def write_bucketed(
     df: DataFrame,
     table: str,
@@ -136,13 +159,12 @@ def write_bucketed(
 ) -> None:
     """Save ``df`` as a Parquet table partitioned, hash-clustered into buckets and sorted.
 
-    Rows are rebalanced on the bucket column first: with a partition count
-    that is a multiple of ``buckets`` every write task holds a single bucket,
-    so each partition gets one file per bucket and task instead of one per
-    bucket for every task; adaptive execution splits a hot bucket.
+    Rows are clustered first (:func:`cluster_for_buckets`) so that each
+    partition gets about one file per bucket and salt instead of one per
+    bucket for every write task.
     """
     writer = (
-        df.hint("rebalance", bucket_col)
+        cluster_for_buckets(df, partition_cols, bucket_col, buckets)
         .write.mode("overwrite")
         .format("parquet")
         .option("compression", "snappy")
@@ -154,6 +176,15 @@ def write_bucketed(
     writer.saveAsTable(table)
 
 
+def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
+    """(bucket count, bucket columns) of a table, or None when it is not bucketed."""
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip(" `") for c in info.get("Bucket Columns", "").strip("[]").split(",") if c.strip()]
+    return int(info["Num Buckets"]), cols
+
+
 def query_through_view(spark: SparkSession, view: str, source_table: str, query: str) -> DataFrame:
     """Create a view over ``source_table``, run ``query`` through it, then drop the view.
 
@@ -220,15 +251,21 @@ def clone_database(
 
     def copy(name: str) -> None:
         src, dst = f"{source_db}.{name}", f"{target_db}.{name}"
-        partitioned = any(c.isPartition for c in spark.catalog.listColumns(src))
         if keep_location:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {dst} LIKE {src} LOCATION '{_escape(table_location(spark, src))}'")
-            if partitioned:
+            if any(c.isPartition for c in spark.catalog.listColumns(src)):
                 spark.sql(f"ALTER TABLE {dst} RECOVER PARTITIONS")
             return
         spark.sql(f"CREATE TABLE IF NOT EXISTS {dst} LIKE {src}")
+        rows = spark.table(src)
+        part_cols = [c.name for c in spark.catalog.listColumns(src) if c.isPartition]
+        spec = bucket_spec(spark, src)
+        if spec and len(spec[1]) == 1:
+            rows = cluster_for_buckets(rows, part_cols, spec[1][0], spec[0])
+        elif part_cols:
+            rows = rows.hint("rebalance", *part_cols)
         with _overwrite_mode(spark, "dynamic"):
-            spark.table(src).write.insertInto(dst, overwrite=True)
+            rows.write.insertInto(dst, overwrite=True)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(copy, tables))

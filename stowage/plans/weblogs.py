@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.text import regex_groups
+from stowage.functions.text import regex_group_array
 from stowage.operators.sinks import write_delimited
 from stowage.sources.access_log import (
     COMBINED,
     PARSED_COLUMNS,
-    parse_line,
     reject_reason,
     rejected_lines,
     request_instant,
@@ -24,6 +23,7 @@ from stowage.sources.access_log import (
     split_field,
     utc_date,
     utc_hour,
+    with_parsed_log,
 )
 from stowage.session import read_table, work_dir
 
@@ -46,7 +46,7 @@ def parsed_events(log: DataFrame, distinct_events: bool = False) -> DataFrame:
     """Lines that parse, with their event id; optionally each event id once."""
     if distinct_events:
         log = first_arrivals(log)
-    p = log.select("event_id", parse_line("line").alias("p")).where(F.col("p").isNotNull())
+    p = with_parsed_log(log.select("event_id", "line")).where(F.col("p").isNotNull())
     return p.select("event_id", *[F.col("p")[c].alias(c) for c in PARSED_COLUMNS])
 
 
@@ -81,13 +81,7 @@ def parse_access_log_to(log: DataFrame, output_path: str) -> DataFrame:
     Both outcomes go to one Parquet dataset partitioned by ``outcome`` in a
     single pass over the log; the parsed rows are read back from it.
     """
-    p = parse_line("line")
-    rows = log.select(
-        "event_id",
-        "received_at",
-        "line",
-        p.alias("p"),
-    ).select(
+    rows = with_parsed_log(log.select("event_id", "received_at", "line")).select(
         F.when(F.col("p").isNull(), F.lit("rejected")).otherwise(F.lit("parsed")).alias("outcome"),
         "event_id",
         F.when(F.col("p").isNull(), F.col("received_at")).alias("received_at"),
@@ -142,9 +136,9 @@ def log_hits_by_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_referrers(log: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent referrers of combined-format lines ('-' included), ties by text."""
-    g = regex_groups("line", COMBINED, [f"g{i}" for i in range(1, 12)])
+    groups = log.select(regex_group_array("line", COMBINED, 11).alias("g"))
     counts = (
-        log.select(g["g10"].alias("referer"))
+        groups.select(F.get("g", 9).alias("referer"))
         .where(F.col("referer").isNotNull())
         .groupBy("referer")
         .agg(F.count(F.lit(1)).alias("hits"))
@@ -256,7 +250,7 @@ def log_bytes_by_uri_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_late_events(log: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Rows that arrived more than ``max_lag_seconds`` after their request time, replays included."""
-    p = log.select("event_id", "received_at", parse_line("line").alias("p")).where(F.col("p").isNotNull())
+    p = with_parsed_log(log.select("event_id", "received_at", "line")).where(F.col("p").isNotNull())
     t = p.select("event_id", request_instant(F.col("p")["time"]).alias("request_time"), "received_at")
     lag_micros = F.unix_micros("received_at") - F.unix_micros("request_time")
     return t.where(lag_micros > max_lag_seconds * 1_000_000).select(
@@ -273,7 +267,7 @@ def log_late_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_distinct_addresses_daily_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct client addresses per UTC day of request (HyperLogLog++)."""
-    p = log.select(parse_line("line").alias("p")).where(F.col("p").isNotNull())
+    p = with_parsed_log(log.select("line")).where(F.col("p").isNotNull())
     return (
         p.select(utc_date(request_instant(F.col("p")["time"])).alias("day"), F.col("p")["addr"].alias("addr"))
         .groupBy("day")

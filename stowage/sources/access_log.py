@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.functions.text import matches, regex_groups
+from stowage.functions.text import matches, regex_group_array
 
 # The access-log grammars. (?d) limits line terminators to '\n', so '.'
 # and '$' behave the same as in other regex engines.
@@ -28,52 +28,65 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 PARSED_COLUMNS = FIELDS + ["referer", "agent"]
 
 
-def raw_fields(line: str | Column = "line") -> Column:
-    """The access-log groups as written (all text); NULL when the line does not parse.
+_GROUP_NAMES = FIELDS + ["tail", "referer", "agent"]
 
-    ``referer`` and ``agent`` are NULL for common-format lines.
-    """
-    g = regex_groups(line, COMMON_OR_COMBINED, FIELDS + ["tail", "referer", "agent"])
-    combined = g["tail"] != ""
+
+def _typed(parts: Column) -> Column:
+    combined = F.get(parts, 9) != ""
     return F.when(
-        g.isNotNull(),
+        parts.isNotNull(),
         F.struct(
-            *[g[n].alias(n) for n in FIELDS],
-            F.when(combined, g["referer"]).alias("referer"),
-            F.when(combined, g["agent"]).alias("agent"),
+            *[F.get(parts, i).alias(n) for i, n in enumerate(FIELDS[:7])],
+            F.get(parts, 7).try_cast("int").alias("status"),
+            F.get(parts, 8).try_cast("int").alias("bytes"),
+            F.when(combined, F.get(parts, 10)).alias("referer"),
+            F.when(combined, F.get(parts, 11)).alias("agent"),
         ),
     )
 
 
-def parse_line(line: str | Column = "line") -> Column:
-    """Struct of the eleven access-log fields; NULL when the line does not parse.
-
-    ``status`` and ``bytes`` are integers (``-`` and other text become NULL);
-    ``referer`` and ``agent`` are NULL for common-format lines.
-    """
-    g = regex_groups(line, COMMON_OR_COMBINED, FIELDS + ["tail", "referer", "agent"])
-    combined = g["tail"] != ""
+def _raw(parts: Column) -> Column:
+    combined = F.get(parts, 9) != ""
     return F.when(
-        g.isNotNull(),
+        parts.isNotNull(),
         F.struct(
-            g["addr"].alias("addr"),
-            g["logname"].alias("logname"),
-            g["user"].alias("user"),
-            g["time"].alias("time"),
-            g["method"].alias("method"),
-            g["uri"].alias("uri"),
-            g["proto"].alias("proto"),
-            g["status"].try_cast("int").alias("status"),
-            g["bytes"].try_cast("int").alias("bytes"),
-            F.when(combined, g["referer"]).alias("referer"),
-            F.when(combined, g["agent"]).alias("agent"),
+            *[F.get(parts, i).alias(n) for i, n in enumerate(FIELDS)],
+            F.when(combined, F.get(parts, 10)).alias("referer"),
+            F.when(combined, F.get(parts, 11)).alias("agent"),
         ),
     )
 
 
+def with_parsed_log(df: DataFrame, line: str = "line", typed: str | None = "p", raw: str | None = None) -> DataFrame:
+    """Add the parsed fields of each line, matching every line once.
+
+    ``typed`` is a struct of the eleven fields with ``status`` and ``bytes``
+    as integers (``-`` and other text become NULL); ``raw`` holds the same
+    fields as written. Both are NULL for a line that does not parse, and
+    ``referer`` and ``agent`` are NULL for common-format lines.
+    """
+    tmp = "__log_groups"
+    staged = df.withColumn(tmp, regex_group_array(line, COMMON_OR_COMBINED, len(_GROUP_NAMES)))
+    parts = F.col(tmp)
+    if typed:
+        staged = staged.withColumn(typed, _typed(parts))
+    if raw:
+        staged = staged.withColumn(raw, _raw(parts))
+    return staged.drop(tmp)
+
+
+def parse_line(line: str | Column = "line") -> Column:
+    """The typed fields of one line as a column expression.
+
+    Reading several fields of this column repeats the match per field;
+    prefer :func:`with_parsed_log` on DataFrames.
+    """
+    return _typed(regex_group_array(line, COMMON_OR_COMBINED, len(_GROUP_NAMES)))
+
+
 def parse_access_log(log: DataFrame, line: str = "line", keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Typed columns for every line that parses; other lines are dropped."""
-    parsed = log.select(*keep, parse_line(line).alias("p"))
+    parsed = with_parsed_log(log, line).select(*keep, "p")
     return parsed.where(F.col("p").isNotNull()).select(*keep, *[F.col("p")[c].alias(c) for c in PARSED_COLUMNS])
 
 

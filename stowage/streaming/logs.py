@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowage.sources.access_log import parse_line, raw_fields, request_prefix_address
+from stowage.sources.access_log import request_prefix_address, with_parsed_log
 from stowage.streaming.feeds import WEB_LOG_SCHEMA, await_all, land, read_feed
 
 # Index fields: exact terms for these...
@@ -32,7 +32,7 @@ def distinct_events(stream: DataFrame, dedupe_horizon: str | None = None) -> Dat
 
 def with_parsed(stream: DataFrame) -> DataFrame:
     """Adds ``p`` (typed fields) and ``g`` (the same fields as written)."""
-    return stream.withColumn("g", raw_fields("line")).withColumn("p", parse_line("line"))
+    return with_parsed_log(stream, typed="p", raw="g")
 
 
 def route_of(parsed: Column, status: Column) -> Column:
