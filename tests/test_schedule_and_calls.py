@@ -86,3 +86,23 @@ def test_call_report_rules(spark):
     )
     assert [r["call_date"] for r in rows] == sorted(r["call_date"] for r in rows)
     assert all(r["alias1"] == "Inbound" for r in rows)
+
+
+def test_abnormal_event_bags_split_hot_drivers(spark):
+    from stowage.plans.drivers import abnormal_events
+
+    schema = (
+        "driverid int, truckid int, eventtime string, eventtype string, longitude double, latitude double, "
+        "eventkey string, correlationid long, drivername string, routeid long, routename string, eventdate string"
+    )
+    # Made-up events: one hot driver, a quiet one, NULL and normal types, a repeated row.
+    rows = [(1, 1, f"t{i}", "Overspeed", 0.0, 0.0, "k", i, "n", 1, "r", "d") for i in range(25)]
+    rows += [(2, 1, "t", "Normal ", None, None, "k", 99, "n", 1, "r", "d")] * 2
+    rows += [(2, 1, "t", "Normal", None, None, "k", 98, "n", 1, "r", "d"), (3, 1, "t", None, 0.0, 0.0, "k", 97, "n", 1, "r", "d")]
+    bags = abnormal_events(spark.createDataFrame(rows, schema), part_rows=10).collect()
+    hot = [b for b in bags if b["driverid"] == 1]
+    assert len(hot) >= 2 and sum(len(b["events"]) for b in hot) == 25
+    assert sorted(e["correlationid"] for b in hot for e in b["events"]) == list(range(25))
+    quiet = [b for b in bags if b["driverid"] == 2]
+    assert len(quiet) == 1 and len(quiet[0]["events"]) == 2
+    assert {b["driverid"] for b in bags} == {1, 2}
