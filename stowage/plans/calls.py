@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import reformat_date, strip, tokenize, valid_iso_month
 from stowage.operators.relational import broadcast_if_small, union_by_position
-from stowage.operators.sinks import write_delimited
+from stowage.operators.sinks import NULL_STRING_TOKEN, write_delimited
+from stowage.sources.delimited import read_delimited_lines
 from stowage.session import read_table, register_parquet_table, scratch_database, table_path, work_dir
 
 CALL_COLUMNS = ["call_id", "clnt_id", "call_date", "call_beg_tm", "assc_id"]
@@ -79,12 +80,16 @@ def call_report_to_file(
     output_path: str,
 ) -> DataFrame:
     """Read the three inputs as catalog tables, write the report as '~'-delimited text
-    (replacing earlier output) and return the report rows."""
+    (replacing earlier output) and return the report rows read back from it.
+
+    NULL text is written as \\N so the rows read back exactly; reading the
+    file back is far cheaper than running the joins a second time.
+    """
     report = call_report(
         spark.table(calls_table), spark.table(topics_table), spark.table(clients_table), from_dt, thru_dt, date_fmt
     )
-    write_delimited(report, output_path, "~")
-    return report
+    write_delimited(report, output_path, "~", null_string=NULL_STRING_TOKEN)
+    return read_delimited_lines(spark, output_path, report.schema, "~", null_string=NULL_STRING_TOKEN)
 
 
 def call_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stowage.functions.text import reformat_date, strip
-from stowage.operators.sinks import write_delimited
+from stowage.operators.sinks import NULL_STRING_TOKEN, write_delimited
+from stowage.sources.delimited import read_delimited_lines
 from stowage.session import read_table, work_dir
 
 CHANGE_SCHEMA = (
@@ -122,7 +123,9 @@ def keyed_update(
 ) -> DataFrame:
     """Apply a change file to the target and write the snapshot as '~'-delimited text.
 
-    Changes whose date cannot be read are set aside to ``rejects_path``.
+    NULL text is written as \\N so that the snapshot reads back exactly; the
+    returned DataFrame reads the written files instead of recomputing the
+    join. Changes whose date cannot be read are set aside to ``rejects_path``.
     """
     if rejects_path is not None:
         unreadable = changes.where(
@@ -131,8 +134,8 @@ def keyed_update(
         )
         write_delimited(unreadable, rejects_path, "~")
     snapshot = apply_updates(target, prepare_changes(changes))
-    write_delimited(snapshot, output_path, "~")
-    return snapshot
+    write_delimited(snapshot, output_path, "~", null_string=NULL_STRING_TOKEN)
+    return read_delimited_lines(target.sparkSession, output_path, snapshot.schema, "~", null_string=NULL_STRING_TOKEN)
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:

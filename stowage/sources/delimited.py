@@ -54,3 +54,28 @@ def read_positional(spark: SparkSession, path: str | list[str], sep: str, fields
     """
     parts = F.split(F.col("value"), re.escape(sep))
     return spark.read.text(path).select(*[F.get(parts, i).alias(f"f{i}") for i in range(fields)])
+
+
+def read_delimited_lines(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType,
+    sep: str,
+    null_string: str = "\\N",
+    null_other: str = "",
+) -> DataFrame:
+    """Exact inverse of :func:`stowage.operators.sinks.write_delimited`.
+
+    Text fields equal to ``null_string`` and other fields equal to
+    ``null_other`` are NULL; every other text value, the empty string
+    included, comes back unchanged, which the CSV reader cannot promise.
+    """
+    parts = F.split(F.col("value"), re.escape(sep), -1)
+    cols = []
+    for i, field in enumerate(schema.fields):
+        raw = F.get(parts, i)
+        if field.dataType.simpleString() == "string":
+            cols.append(F.when(raw != null_string, raw).alias(field.name))
+        else:
+            cols.append(F.when(raw != null_other, raw).try_cast(field.dataType).alias(field.name))
+    return spark.read.text(path).select(*cols)
