@@ -70,27 +70,30 @@ def _word_posting(field: str):
     return lambda w: F.struct(F.lit(field).alias("field"), F.lower(w).alias("term"))
 
 
-def postings_of(parsed: DataFrame) -> DataFrame:
-    """(field, term, event_id) postings of parsed events, each distinct within its event.
+def postings_array(g: Column) -> Column:
+    """(field, term) postings of one event from its fields as written, each once.
 
-    Terms are taken from the fields as written, so a status such as '-'
-    is indexed as it appears.
+    Exact terms for address, method and status (so a status such as '-' is
+    indexed as it appears); lower-cased words for the URI and the agent.
     """
-    exact = [F.struct(F.lit(f).alias("field"), F.col(f"g.{f}").alias("term")) for f in EXACT_FIELDS]
+    exact = [F.struct(F.lit(f).alias("field"), g[f].alias("term")) for f in EXACT_FIELDS]
     words = [
-        F.transform(
-            F.regexp_extract_all(F.coalesce(F.col(f"g.{f}"), F.lit("")), F.lit(WORD_PATTERN), 0),
-            _word_posting(f),
-        )
+        F.transform(F.regexp_extract_all(F.coalesce(g[f], F.lit("")), F.lit(WORD_PATTERN), 0), _word_posting(f))
         for f in WORD_FIELDS
     ]
-    postings = F.array_distinct(F.filter(F.concat(F.array(*exact), *words), lambda x: x["term"].isNotNull()))
-    return parsed.select("event_id", F.inline(postings)).select("field", "term", "event_id")
+    return F.array_distinct(F.filter(F.concat(F.array(*exact), *words), lambda x: x["term"].isNotNull()))
+
+
+def postings_of(parsed: DataFrame) -> DataFrame:
+    """(field, term, event_id) rows of parsed events (with raw fields in ``g``)."""
+    return parsed.select("event_id", F.inline(postings_array(F.col("g")))).select("field", "term", "event_id")
+
+
+PARSED_FIELDS = ["addr", "logname", "user", "time", "method", "uri", "proto", "status", "bytes", "referer", "agent"]
 
 
 def parsed_columns(parsed: DataFrame) -> DataFrame:
-    cols = ["addr", "logname", "user", "time", "method", "uri", "proto", "status", "bytes", "referer", "agent"]
-    return parsed.select("event_id", "received_at", *[F.col(f"p.{c}").alias(c) for c in cols])
+    return parsed.select("event_id", "received_at", *[F.col(f"p.{c}").alias(c) for c in PARSED_FIELDS])
 
 
 def index_stream(
@@ -99,30 +102,54 @@ def index_stream(
     out: str,
     dedupe_horizon: str | None = None,
 ) -> dict[str, str]:
-    """Keep a searchable index of the feed current.
-
-    Four queries share the feed, each with its own checkpoint under ``out``:
-    raw lines with their ids (``raw``), parsed events (``events``),
-    unparsable lines (``rejects``) and postings (``postings``). Returns the
-    folders.
+    """Keep a searchable index of the feed current; returns the folders it writes.
+
+    - ``raw``: every received line with its event id, replays included.
+    - ``parsed``: each event once, parsed in a single pass and written by
+      outcome (``outcome=events`` with typed fields and postings,
+      ``outcome=rejects`` with the unparsable line); this is the only query
+      that keeps deduplication state.
+    - ``postings``: (field, term, event_id), read as a stream from the
+      committed ``parsed`` output, so lines are parsed once.
+
+    Each query has its own checkpoint under ``out``; read the results with
+    :func:`index_tables`.
     """
-    paths = {k: f"{out}/{k}" for k in ("raw", "events", "rejects", "postings")}
+    paths = {k: f"{out}/{k}" for k in ("raw", "parsed", "postings")}
     ck = {k: f"{out}/_checkpoints/{k}" for k in paths}
+    parsed = with_parsed_log(distinct_events(read_feed(spark, feed, WEB_LOG_SCHEMA), dedupe_horizon), typed="p", raw="g")
+    ok = F.col("p").isNotNull()
+    rows = parsed.select(
+        F.when(ok, F.lit("events")).otherwise(F.lit("rejects")).alias("outcome"),
+        "event_id",
+        "received_at",
+        F.when(~ok, F.col("line")).alias("line"),
+        *[F.col(f"p.{c}").alias(c) for c in PARSED_FIELDS],
+        F.when(ok, postings_array(F.col("g"))).alias("postings"),
+    )
+    await_all(
+        land(read_feed(spark, feed, WEB_LOG_SCHEMA), paths["raw"], ck["raw"]),
+        land(rows, paths["parsed"], ck["parsed"], partition_by=["outcome"]),
+    )
+    committed = read_feed(spark, paths["parsed"], _ddl(rows))
+    postings = committed.where(F.col("outcome") == "events").select("event_id", F.inline("postings"))
+    await_all(land(postings.select("field", "term", "event_id"), paths["postings"], ck["postings"]))
+    return paths
 
-    def feed_stream() -> DataFrame:
-        return read_feed(spark, feed, WEB_LOG_SCHEMA)
 
-    def parsed() -> DataFrame:
-        return with_parsed(distinct_events(feed_stream(), dedupe_horizon))
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
-    queries: list[StreamingQuery] = [
-        land(feed_stream().select("event_id", "received_at", "line"), paths["raw"], ck["raw"]),
-        land(parsed_columns(parsed().where(F.col("p").isNotNull())), paths["events"], ck["events"]),
-        land(parsed().where(F.col("p").isNull()).select("event_id", "received_at", "line"), paths["rejects"], ck["rejects"]),
-        land(postings_of(parsed().where(F.col("p").isNotNull())), paths["postings"], ck["postings"]),
-    ]
-    await_all(*queries)
-    return paths
+
+def index_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The index's tables: raw lines, parsed events, rejects and postings."""
+    parsed = spark.read.parquet(paths["parsed"])
+    return {
+        "raw": spark.read.parquet(paths["raw"]),
+        "events": parsed.where(F.col("outcome") == "events").select("event_id", "received_at", *PARSED_FIELDS),
+        "rejects": parsed.where(F.col("outcome") == "rejects").select("event_id", "received_at", "line"),
+        "postings": spark.read.parquet(paths["postings"]),
+    }
 
 
 def normalise_term(field: str, term: str) -> str:

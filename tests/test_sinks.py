@@ -29,3 +29,25 @@ def test_append_exact_file_count(spark, tmp_dir):
     after = set(glob.glob(f"{target}/part-*"))
     assert before <= after and len(after - before) == 3
     assert spark.read.text(target).count() == 52
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from stowage.sources.delimited import read_delimited_lines
+
+_TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_characters="~\n\r", blacklist_categories=("Cs",)), max_size=8))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-(2**40), 2**40)), _TEXT, _TEXT), min_size=1, max_size=12))
+def test_write_then_read_is_identity(spark, rows):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="roundtrip-", dir="/tmp") + "/out"
+    rows = [r for r in rows if r[1] != NULL_STRING_TOKEN and r[2] != NULL_STRING_TOKEN]
+    df = spark.createDataFrame(rows, "a long, b string, c string")
+    write_delimited(df, path, "~", null_string=NULL_STRING_TOKEN)
+    back = read_delimited_lines(spark, path, df.schema, "~", null_string=NULL_STRING_TOKEN)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted(map(tuple, back.collect()), key=key) == sorted(rows, key=key)

@@ -82,3 +82,22 @@ def test_clone_keeps_layout_and_rows(spark, tmp_dir):
     desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {db}_c.b").collect()}
     assert desc.get("Num Buckets") == "4" and "v" in desc.get("Bucket Columns", "")
     assert [c.name for c in spark.catalog.listColumns(f"{db}_c.b") if c.isPartition] == ["y", "m"]
+
+
+def test_staging_load_is_repeatable_and_leaves_files(spark, tmp_dir):
+    from stowage.plans import flight_tables as ft
+
+    db = new_db(spark, tmp_dir)
+    files = f"{tmp_dir}/flights"
+    os.makedirs(files)
+    # Made-up delivery: a full line, an empty tail number, a short line and a value that is not a number.
+    full = "2017,6,1,4,900,905,1100,1104,AA,12,N1,120,119,100,4,-5,ORD,JFK,740,10,12,0,,0,NA,NA,NA,NA,NA"
+    with open(f"{files}/part1.csv", "w") as f:
+        f.write(full + "\n" + full.replace(",N1,", ",,") + "\n2017,6\n" + full.replace("740", "x7") + "\n")
+    first = sorted(map(tuple, ft.load_staging(spark, f"{db}.stage", files).collect()), key=str)
+    again = sorted(map(tuple, ft.load_staging(spark, f"{db}.stage", files).collect()), key=str)
+    assert first == again and len(first) == 4
+    assert os.path.exists(f"{files}/part1.csv")
+    by_tail = [r for r in first if r[10] is None]
+    assert len(by_tail) == 2 and any(r[2] is None for r in by_tail)
+    assert sum(1 for r in first if r[18] is None) == 2
