@@ -101,3 +101,14 @@ def test_staging_load_is_repeatable_and_leaves_files(spark, tmp_dir):
     by_tail = [r for r in first if r[10] is None]
     assert len(by_tail) == 2 and any(r[2] is None for r in by_tail)
     assert sum(1 for r in first if r[18] is None) == 2
+
+
+def test_clone_over_source_files(spark, tmp_dir):
+    db = new_db(spark, tmp_dir)
+    t = tables.create_table(spark, f"{db}.p", SCHEMA, partitioned_by=["y", "m"])
+    tables.overwrite_partitions(spark, t, spark.createDataFrame([("a", 1, 2020, 1), ("b", 2, 2021, 2)], SCHEMA), ["y", "m"])
+    counts = tables.clone_database(spark, db, f"{db}_ext", keep_location=True).collect()
+    assert [(r["table_name"], r["source_rows"], r["target_rows"]) for r in counts] == [("p", 2, 2)]
+    assert tables.table_location(spark, f"{db}_ext.p") == tables.table_location(spark, t)
+    spark.sql(f"DROP TABLE {db}_ext.p")
+    assert spark.table(t).count() == 2
