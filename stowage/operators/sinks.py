@@ -10,20 +10,13 @@ behind from a failed job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 NULL_STRING_TOKEN = r"\N"
 
 
-def _checked(value: Column, name: str, sep: str) -> Column:
-    bad = F.instr(value, sep) > 0
-    bad = bad | (F.instr(value, "\n") > 0) | (F.instr(value, "\r") > 0)
-    message = F.concat(F.lit(f"column {name} holds the delimiter or a line break: "), F.substring(value, 1, 80))
-    return F.when(bad, F.raise_error(message)).otherwise(value)
-
-
 def delimited_lines(
     df: DataFrame,
     sep: str,
@@ -34,14 +27,25 @@ def delimited_lines(
     """Render each row as one line of ``sep``-joined fields.
 
     Text columns use ``null_string`` for NULL and every other column
-    ``null_other``; numbers are written in plain decimal.
+    ``null_other``; numbers are written in plain decimal. One check on the
+    joined line (exactly ``columns - 1`` separators and no line break)
+    catches any value holding the delimiter or a line break and fails the
+    job; checking each column separately costs several times more.
     """
+    if not sep:
+        raise ValueError("the delimiter must not be empty")
+    if sep in null_string or sep in null_other:
+        raise ValueError("a NULL token must not contain the delimiter")
     fields = []
     for field in df.schema.fields:
-        text = F.col(field.name).cast("string")
         token = null_string if isinstance(field.dataType, StringType) else null_other
-        fields.append(F.coalesce(_checked(text, field.name, sep), F.lit(token)))
-    return df.select(F.concat_ws(sep, *fields).alias(column))
+        fields.append(F.coalesce(F.col(field.name).cast("string"), F.lit(token)))
+    joined = df.select(F.concat_ws(sep, *fields).alias(column))
+    line = F.col(column)
+    separators = (F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit("")))) / len(sep)
+    bad = (separators != len(fields) - 1) | (F.instr(line, "\n") > 0) | (F.instr(line, "\r") > 0)
+    message = F.concat(F.lit("a value holds the delimiter or a line break: "), F.substring(line, 1, 200))
+    return joined.select(F.when(bad, F.raise_error(message)).otherwise(line).alias(column))
 
 
 def write_delimited(
