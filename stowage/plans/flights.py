@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from stowage.functions.text import whole_number
-from stowage.session import read_table
+from stowage.session import read_table, shared_dir
 
 DELAY_CAUSES = [
     ("carrierdelay", "carrier_minutes"),
@@ -276,6 +276,7 @@ def hub_reachability_legs(flights: DataFrame, start: str | None = None) -> DataF
     is checkpointed so the plan does not grow with the number of levels.
     """
     spark = flights.sparkSession
+    shared_dir(spark)
     if start is None:
         start = busiest_origin(flights)
     schema = "airport string, legs int"

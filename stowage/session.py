@@ -19,33 +19,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, also used for checkpoints.
 
-
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder for one job's intermediate and output files.
-
-    It lives under the shared folder the cluster names in
-    ``spark.checkpoint.dir`` so that every executor can reach it and it
-    survives the loss of any one machine. Only a local-mode session with no
-    such setting gets a private temporary folder (and has its checkpoint
-    directory set to it); a cluster session without the setting is an error.
+    Only a local-mode session without the setting gets a private temporary
+    folder (and has its checkpoint directory set to it); a cluster session
+    without the setting is an error, since a machine-local folder would not
+    survive the loss of that machine.
     """
-    base = _checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-            )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="stowage-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    base = base.rstrip("/")
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, unique folder under :func:`shared_dir` for one job's files."""
+    base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
         os.makedirs(base, exist_ok=True)
