@@ -72,12 +72,15 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
-    """The latest write of every (row key, family, qualifier); ties take any one value.
+    """The latest write of every (row key, family, qualifier).
 
+    Writes with the same timestamp are ordered by value (a NULL value
+    first), so the result does not depend on the order rows were read.
     Qualifiers compare exactly, so 'Lname' and 'lname' are different cells.
     """
-    return cells.groupBy("row_key", "family", "qualifier").agg(
-        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
+    latest = F.max(F.struct("ts", "value")).alias("latest")
+    return cells.groupBy("row_key", "family", "qualifier").agg(latest).select(
+        "row_key", "family", "qualifier", "latest.ts", "latest.value"
     )
 
 
@@ -92,7 +95,8 @@ def cells_to_table(cells: DataFrame, mapping: list[tuple[str, str | None, str |
     ``mapping`` lists (output column, family, qualifier); a family of None
     marks the row-key column. Only cells of the mapped families are read; a
     row key with any such cell gives a row, and a missing cell is NULL. Each
-    column takes the value at the greatest timestamp among its own cells.
+    column takes the value at the greatest timestamp among its own cells
+    (ties ordered by value, as in :func:`current_cells`).
     """
     families = sorted({fam for _, fam, _ in mapping if fam is not None})
     scoped = cells.where(F.col("family").isin(*families))
@@ -103,7 +107,7 @@ def cells_to_table(cells: DataFrame, mapping: list[tuple[str, str | None, str |
             key_name = name
             continue
         hit = (F.col("family") == fam) & (F.col("qualifier") == qual)
-        aggs.append(F.max_by(F.col("value"), F.when(hit, F.col("ts"))).alias(name))
+        aggs.append(F.max(F.when(hit, F.struct("ts", "value")))["value"].alias(name))
     out = scoped.groupBy("row_key").agg(*aggs)
     return out.withColumnRenamed("row_key", key_name).select(key_name, *[n for n, f, _ in mapping if f is not None])
 

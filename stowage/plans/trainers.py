@@ -19,3 +19,21 @@ def cells_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = read_table(spark, data_dir, "trainer_cells")
     return cells_to_table(cells, parse_mapping(TRAINER_MAPPING, TRAINER_COLUMNS))
 
+
+
+_LATEST = """
+SELECT row_key, family, qualifier, ts, value FROM trainer_cells
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, value DESC NULLS LAST) = 1
+"""
+
+CELLS_SCAN_SQL = f"SELECT * FROM ({_LATEST}) ORDER BY row_key, family, qualifier"
+
+CELLS_TO_TABLE_SQL = f"""
+WITH c AS ({_LATEST})
+SELECT row_key AS tid,
+       max(CASE WHEN family = 'personal' AND qualifier = 'fname' THEN value END) AS f_name,
+       max(CASE WHEN family = 'personal' AND qualifier = 'Lname' THEN value END) AS l_name,
+       max(CASE WHEN family = 'professional' AND qualifier = 'trainer_id' THEN value END) AS trainer_id
+FROM c WHERE family IN ('personal', 'professional')
+GROUP BY row_key
+"""

@@ -146,6 +146,13 @@ def top_referrers(log: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("hits"), F.asc("referer")).limit(k)
 
 
+LOG_TOP_REFERRERS_SQL = f"""
+SELECT regexp_extract(line, '^{_TAIL_RE}$', 1) AS referer, count(*)::BIGINT AS hits
+FROM web_log WHERE regexp_full_match(line, '{_TAIL_RE}')
+GROUP BY 1 ORDER BY hits DESC, referer LIMIT 10
+"""
+
+
 def log_top_referrers_to(log: DataFrame, output_path: str, k: int = 10) -> DataFrame:
     """Write the top referrers as tab-separated text (replacing earlier output) and return them."""
     top = top_referrers(log, k).persist()
@@ -248,6 +255,15 @@ def log_bytes_by_uri_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_bytes_by_uri(_web_log(spark, data_dir))
 
 
+LOG_LATE_EVENTS_SQL = f"""
+WITH t AS (SELECT event_id, received_at, {_TIME_SQL} AS request_time FROM web_log
+           WHERE regexp_full_match(line, '{_LOG_RE}'))
+SELECT event_id, request_time, received_at,
+       ((epoch_us(received_at) - epoch_us(request_time)) // 1000000)::BIGINT AS lag_seconds
+FROM t WHERE epoch_us(received_at) - epoch_us(request_time) > 3600000000
+"""
+
+
 def log_late_events(log: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Rows that arrived more than ``max_lag_seconds`` after their request time, replays included."""
     p = with_parsed_log(log.select("event_id", "received_at", "line")).where(F.col("p").isNotNull())

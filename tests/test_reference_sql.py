@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from stowage.plans import calls, drivers, flight_tables, flights, orders, schedule, weblogs
+from stowage.plans import calls, drivers, flight_tables, flights, orders, schedule, trainers, weblogs
 
 CASES = [
     (flights.carrier_month_delays_job, flights.CARRIER_MONTH_DELAYS_SQL),
@@ -47,6 +47,10 @@ CASES = [
     (flight_tables.flights_partitioned_load_job, flight_tables.FLIGHTS_PARTITIONED_LOAD_SQL),
     (flight_tables.flights_bucket_sample_job, flight_tables.FLIGHTS_BUCKET_SAMPLE_SQL),
     (flight_tables.flights_view_query_job, flight_tables.FLIGHTS_VIEW_QUERY_SQL),
+    (weblogs.log_late_events_job, weblogs.LOG_LATE_EVENTS_SQL),
+    (weblogs.log_top_referrers_job, weblogs.LOG_TOP_REFERRERS_SQL),
+    (trainers.cells_scan_job, trainers.CELLS_SCAN_SQL),
+    (trainers.cells_to_table_job, trainers.CELLS_TO_TABLE_SQL),
 ]
 
 
