@@ -57,3 +57,12 @@ def test_xml_records(spark, tmp_dir):
     assert [r["pid"] for r in rows] == [1, 2, 3]
     assert rows[0]["name"] == "  A & B " and rows[0]["pin"] == 7
     assert rows[1]["name"] == "C" and rows[2]["name"] is None
+
+
+def test_positional_fields_keep_blank_lines(spark, tmp_dir):
+    from stowage.sources.delimited import read_positional
+
+    with open(f"{tmp_dir}/lines.txt", "w") as f:
+        f.write('a"b"c\n\nonly\n"lead"\n')
+    rows = [tuple(r) for r in read_positional(spark, tmp_dir, '"', 3).collect()]
+    assert sorted(rows, key=str) == sorted([("a", "b", "c"), ("", None, None), ("only", None, None), ("", "lead", "")], key=str)
