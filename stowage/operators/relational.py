@@ -30,16 +30,6 @@ def totals_by(df: DataFrame, keys: list[str], sums: dict[str, str]) -> DataFrame
     return df.groupBy(*keys).agg(*[F.sum(src).cast("bigint").alias(dst) for src, dst in sums.items()])
 
 
-def group_rows(df: DataFrame, key: str, bag: str = "rows") -> DataFrame:
-    """Nest each key's whole rows into an array of structs, without reducing them.
-
-    The bag of one key lives in one row, so a key holding a large share of
-    the data makes one large row; callers that only need counts should use
-    an aggregate instead.
-    """
-    return df.groupBy(key).agg(F.collect_list(F.struct(*df.columns)).alias(bag))
-
-
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The k first rows under ``order`` (planned as a per-task top-k, then a merge)."""
     return df.orderBy(*order).limit(k)

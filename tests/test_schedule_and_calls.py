@@ -106,3 +106,14 @@ def test_abnormal_event_bags_split_hot_drivers(spark):
     quiet = [b for b in bags if b["driverid"] == 2]
     assert len(quiet) == 1 and len(quiet[0]["events"]) == 2
     assert {b["driverid"] for b in bags} == {1, 2}
+
+
+def test_conflicting_changes_can_fail_the_update(spark):
+    import pytest
+
+    t = spark.createDataFrame([target_row("J5")], TARGET_SCHEMA)
+    two = spark.createDataFrame([change("J5", "a"), change("J5", "b")], CHANGE_SCHEMA)
+    with pytest.raises(Exception):
+        apply_updates(t, prepare_changes(two), on_conflict="error").collect()
+    one = spark.createDataFrame([change("J5", "a"), change("J5", "a")], CHANGE_SCHEMA)
+    assert [r["client_comments"] for r in apply_updates(t, prepare_changes(one), on_conflict="error").collect()] == ["a"]
