@@ -77,7 +77,8 @@ def apply_updates(target: DataFrame, changes: DataFrame, on_conflict: str = "kee
     The target's untrimmed date and job id are the key (the client is not),
     so a padded job id never matches. A matched row takes code 'Y' and the
     change's comment unless that is NULL. Several distinct changes for one key
-    give one row each; with ``on_conflict="error"`` they fail the job instead.
+    give one row each; with ``on_conflict="error"`` a target row that matches
+    several changes fails the job instead.
     """
     prepared = changes.select(
         F.col("job_id").alias("c_job_id"),
@@ -86,17 +87,14 @@ def apply_updates(target: DataFrame, changes: DataFrame, on_conflict: str = "kee
         F.col("client_comments").alias("c_client_comments"),
     )
     if on_conflict == "error":
-        per_key = prepared.groupBy("c_job_id", "c_schedule_date").count()
-        conflict = per_key.where(F.col("count") > 1)
-        prepared = prepared.join(
-            conflict.select(
-                "c_job_id",
-                "c_schedule_date",
-                F.raise_error(F.lit("several changes for one key")).alias("_conflict"),
-            ),
-            ["c_job_id", "c_schedule_date"],
-            "left",
-        ).drop("_conflict")
+        keys = ["c_job_id", "c_schedule_date"]
+        per_key = prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_changes"))
+        conflict = F.raise_error(F.concat(F.lit("several changes for job "), F.col("c_job_id")))
+        prepared = (
+            prepared.join(per_key, keys, "left")
+            .withColumn("c_time_code_new", F.when(F.col("_changes") > 1, conflict).otherwise(F.col("c_time_code_new")))
+            .drop("_changes")
+        )
     elif on_conflict != "keep":
         raise ValueError("on_conflict must be 'keep' or 'error'")
     joined = target.join(
