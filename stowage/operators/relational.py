@@ -45,6 +45,17 @@ def union_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.union(aligned)
 
 
-def bucket_sample(df: DataFrame, key: str, x: int, y: int) -> DataFrame:
-    """Repeatable sample of whole keys: bucket ``x`` out of ``y`` under :func:`key_hash`."""
-    return df.where(in_bucket_sample(key_hash(key), x, y))
+def bucket_sample(df: DataFrame, key: str, x: int, y: int, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Repeatable sample of whole keys: bucket ``x`` out of ``y`` under :func:`key_hash`.
+
+    The hash folds each key's bytes with array functions, which is costly per
+    row. When the distinct keys are proven few (a bounded count), each key is
+    hashed once and the chosen keys are semi-joined back through a
+    broadcast, null-safe so that a NULL key (hash 0) is kept when its bucket
+    is chosen; otherwise the hash runs on every row.
+    """
+    keys, small = broadcast_if_small(df.select(key).distinct(), max_keys)
+    if not small:
+        return df.where(in_bucket_sample(key_hash(key), x, y))
+    chosen = keys.where(in_bucket_sample(key_hash(key), x, y)).withColumnRenamed(key, "_sample_key")
+    return df.join(chosen, df[key].eqNullSafe(chosen["_sample_key"]), "left_semi")
