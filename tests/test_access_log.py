@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from stowage.plans.weblogs import distinct_field, first_arrivals, log_hits_by_address, parsed_events, top_referrers
 from stowage.sources.access_log import rejected_lines

@@ -1,6 +1,5 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stowage.functions.hashing import integer_key_hash, key_hash
 from stowage.operators.relational import bucket_sample

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from stowage.plans.calls import call_report
 from stowage.plans.schedule import TARGET_COLUMNS, apply_updates, named_function_query, prepare_changes

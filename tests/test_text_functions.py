@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from stowage.functions.text import matches, reformat_date, regex_groups, strip, tokenize, valid_iso_month, whole_number
 
