@@ -180,9 +180,13 @@ WHERE NOT EXISTS (SELECT 1 FROM job_schedule t WHERE t.schedule_date = c.schedul
 
 
 def unmatched_schedule_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Applicable distinct changes that match no target row (unreadable dates included)."""
+    """Applicable distinct changes that match no target row (unreadable dates included).
+
+    The target is reduced to its distinct keys first, so a key repeated in
+    many target rows costs one partial-aggregate row per task.
+    """
     prepared = prepare_changes(changes)
-    keys = target.select("schedule_date", "job_id")
+    keys = target.select("schedule_date", "job_id").distinct()
     return prepared.join(keys, ["schedule_date", "job_id"], "left_anti").select(
         "job_id", "schedule_date", "time_code_new", "client_comments"
     )
