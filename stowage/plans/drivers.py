@@ -191,16 +191,16 @@ FROM drivers d LEFT JOIN timesheet t ON d.driverid = t.driverid
 def drivers_left_timesheet(drivers: DataFrame, timesheet: DataFrame) -> DataFrame:
     """Drivers left-joined to their timesheet rows; drivers without rows padded with NULL.
 
-    A left join must stream the driver side, so the hot driver's timesheet
-    rows would land in one task. When the driver list is proven small the
-    join is split instead into an inner join that broadcasts the drivers
-    plus the drivers that have no timesheet row at all.
+    A left join streams the driver side, and adaptive execution cannot
+    split a hot key on the other side, so the hot driver's timesheet rows
+    would land in one task. The join is written instead as an inner join
+    (which adaptive execution can split, and which broadcasts the drivers
+    when a bounded count proves them small) plus the drivers whose id
+    appears in no timesheet row, found against the distinct timesheet ids.
     """
     left = drivers.select("driverid", "name")
     right = timesheet.select("driverid", "week", "hours_logged", "miles_logged")
-    dim, small = broadcast_if_small(left)
-    if not small:
-        return left.join(right, "driverid", "left")
+    dim, _ = broadcast_if_small(left)
     matched = right.join(dim, "driverid").select("driverid", "name", "week", "hours_logged", "miles_logged")
     ids = right.select("driverid").where(F.col("driverid").isNotNull()).distinct()
     unmatched = left.join(ids, "driverid", "left_anti").select(
