@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.hashing import in_bucket_sample, key_hash
+from stowage.session import shared_dir
 
 # Broadcasting ships the whole side to every executor; this bounds it.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -49,13 +50,16 @@ def bucket_sample(df: DataFrame, key: str, x: int, y: int, max_keys: int = DEFAU
     """Repeatable sample of whole keys: bucket ``x`` out of ``y`` under :func:`key_hash`.
 
     The hash folds each key's bytes with array functions, which is costly per
-    row. When the distinct keys are proven few (a bounded count), each key is
-    hashed once and the chosen keys are semi-joined back through a
-    broadcast, null-safe so that a NULL key (hash 0) is kept when its bucket
-    is chosen; otherwise the hash runs on every row.
+    row. When a bounded count proves the distinct keys few, they are
+    checkpointed (so the optimizer cannot push the hash filter back below the
+    distinct), each is hashed once, and the chosen keys are semi-joined back
+    through a broadcast, null-safe so that a NULL key (hash 0) is kept when
+    its bucket is chosen. Otherwise the hash runs on every row.
     """
-    keys, small = broadcast_if_small(df.select(key).distinct(), max_keys)
-    if not small:
+    distinct_keys = df.select(key).distinct()
+    if distinct_keys.limit(max_keys + 1).count() > max_keys:
         return df.where(in_bucket_sample(key_hash(key), x, y))
+    shared_dir(df.sparkSession)
+    keys = distinct_keys.checkpoint()
     chosen = keys.where(in_bucket_sample(key_hash(key), x, y)).withColumnRenamed(key, "_sample_key")
-    return df.join(chosen, df[key].eqNullSafe(chosen["_sample_key"]), "left_semi")
+    return df.join(F.broadcast(chosen), df[key].eqNullSafe(chosen["_sample_key"]), "left_semi")
