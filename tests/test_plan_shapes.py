@@ -55,3 +55,19 @@ def test_partition_layout_codec_and_file_counts(spark, tmp_dir, data_root):
     assert per_month and max(per_month) <= 10 * per_bucket + 2
     spec = tables.bucket_spec(spark, f"{name}.bucketed")
     assert spec == (10, ["origin"])
+
+
+def test_delimited_line_is_joined_once(spark):
+    from stowage.operators.sinks import delimited_lines
+
+    df = spark.createDataFrame([(1, "a", None)], "a long, b string, c string")
+    plan = delimited_lines(df, "~")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("concat_ws(") == 1
+
+
+def test_sample_hashes_distinct_keys_only(spark):
+    from stowage.operators.relational import bucket_sample
+
+    df = spark.createDataFrame([(i, f"k{i % 5}") for i in range(50)], "id int, k string")
+    plan = bucket_sample(df, "k", 1, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "Scan ExistingRDD" in plan
