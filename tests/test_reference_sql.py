@@ -112,4 +112,11 @@ def test_approximate_statistics_within_bounds(spark, duck, small_dir):
     for origin, exact in duck.execute("SELECT origin, count(DISTINCT tailnum) FROM flights GROUP BY 1").fetchall():
         assert abs(tails[origin] - exact) <= 0.05 * exact
     days = {r["day"].isoformat(): r["addresses"] for r in weblogs.log_distinct_addresses_daily_approx_job(spark, small_dir).collect()}
-    assert len(days) >= 1 and all(v > 0 for v in days.values())
+    exact = duck.execute(
+        f"""SELECT CAST(timezone('UTC', {weblogs._TIME_SQL}) AS DATE)::VARCHAR AS day,
+                   count(DISTINCT regexp_extract(line, '^{weblogs._LOG_RE}$', 1)) AS n
+            FROM web_log WHERE regexp_full_match(line, '{weblogs._LOG_RE}') GROUP BY 1"""
+    ).fetchall()
+    assert sorted(days) == sorted(d for d, _ in exact)
+    for day, n in exact:
+        assert abs(days[day] - n) <= 0.05 * n
