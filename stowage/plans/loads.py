@@ -1,19 +1,20 @@
 """Audited loads of catalog tables from files and from a remote database.
 
-Every load is staged before it replaces a table: the rows are first written
-to the work folder while an observed metric counts them (no second pass),
-and only then swapped into the target. A failure before the swap leaves the
+Every load writes its rows before it replaces a table, counting them with an
+observed metric during that write (no second pass); only then does the
+target switch to the new rows. A failure before the switch leaves the
 target's old rows in place. Each load appends one status record.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.tables import append_rows, create_table, replace_rows
+from stowage.operators.tables import append_rows, create_table, replace_rows, table_location
 from stowage.session import work_dir
 from stowage.sources.delimited import read_delimited
 from stowage.sources.remote import RemoteDatabase
@@ -40,6 +41,41 @@ def stage_counted(df: DataFrame, stage_path: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.parquet(stage_path), int(observed.get["rows"])
 
 
+def _swappable(spark: SparkSession, table: str) -> bool:
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(table))
+    return info.get("Provider", "").lower() == "parquet" and not partitioned and "Num Buckets" not in info
+
+
+def replace_counted(spark: SparkSession, table: str, df: DataFrame) -> int:
+    """Replace a table's rows with ``df``; return the row count observed while writing.
+
+    For an unpartitioned Parquet table the rows are written once, into a new
+    folder beside the table's current one, and the table is then pointed at
+    it (its definition is kept). Other tables are staged in the work folder
+    and copied in. Either way the old files are untouched until the rows
+    are in place, so a failed load leaves the old rows.
+    """
+    rows = df.select(*spark.table(table).columns)
+    if _swappable(spark, table):
+        location = table_location(spark, table).rstrip("/")
+        fresh = f"{location}__load_{uuid.uuid4().hex[:12]}"
+        observed = Observation()
+        (
+            rows.observe(observed, F.count(F.lit(1)).alias("rows"))
+            .write.mode("errorifexists")
+            .option("compression", "snappy")
+            .parquet(fresh)
+        )
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
+        spark.catalog.refreshTable(table)
+        return int(observed.get["rows"])
+    staged, n = stage_counted(rows, work_dir(spark, "stage"))
+    replace_rows(spark, table, staged)
+    spark.catalog.refreshTable(table)
+    return n
+
+
 def load_with_audit(
     spark: SparkSession,
     df: DataFrame,
@@ -54,9 +90,7 @@ def load_with_audit(
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
-        staged, n = stage_counted(df.select(*spark.table(target_table).columns), work_dir(spark, "stage"))
-        replace_rows(spark, target_table, staged)
-        spark.catalog.refreshTable(target_table)
+        n = replace_counted(spark, target_table, df)
         row = (process, step, target_table, n, started, SUCCEEDED)
     except Exception:
         row = (process, step, target_table, 0, started, FAILED)
@@ -106,10 +140,10 @@ def refresh_from_manifest(
 ) -> DataFrame:
     """Reload each manifest entry's target from the remote database, in order.
 
-    Each import is staged (and counted) before the target's rows are
-    replaced, so the definition is kept and a failed import leaves the old
-    rows. The run stops at the first failure; every attempted entry appends
-    a status row, and the status rows of this run are returned.
+    Each import is written (and counted) before the target switches to it
+    (see :func:`replace_counted`), so the definition is kept and a failed
+    import leaves the old rows. The run stops at the first failure; every
+    attempted entry appends a status row, and this run's rows are returned.
     """
     create_status_table(spark, status_table)
     rows: list[tuple] = []
@@ -119,9 +153,7 @@ def refresh_from_manifest(
         try:
             columns = [c.strip() for c in entry["column_list"].split(",") if c.strip()]
             imported = remote.read(entry["source_table"], columns=columns or None, schema=entry["source_schema"] or None)
-            staged, n = stage_counted(imported, work_dir(spark, "import"))
-            replace_rows(spark, target, staged)
-            spark.catalog.refreshTable(target)
+            n = replace_counted(spark, target, imported)
             rows.append((process, "import", target, n, started, SUCCEEDED))
         except Exception:
             rows.append((process, "import", target, 0, started, FAILED))

@@ -21,8 +21,11 @@ def test_audited_load_success_and_failure(spark, tmp_dir):
     tables.append_rows(spark, t, spark.createDataFrame([(0, 0, 0, 0)], SCHEMA))
     with open(f"{tmp_dir}/a.csv", "w") as f:
         f.write("1,2,3,\n1,2,3,\n2,,x,4\n")
+    before = tables.table_location(spark, t)
     status = loads.audited_file_load(spark, f"{tmp_dir}/a.csv", SCHEMA, t, f"{db}.status").collect()
     assert [(r["row_count"], r["status"]) for r in status] == [(3, "C")]
+    after = tables.table_location(spark, t)
+    assert after != before and "__load_" in after
     assert sorted(map(tuple, spark.table(t).collect()), key=str) == sorted([(1, 2, 3, None), (1, 2, 3, None), (2, None, None, 4)], key=str)
     bad = spark.range(3).select(F.raise_error(F.lit("boom")).cast("int").alias("driverid"), F.lit(1).alias("week"),
                                 F.lit(1).alias("hours_logged"), F.lit(1).alias("miles_logged"))
