@@ -9,6 +9,7 @@ correction derived from a table is staged in the work folder first.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +113,7 @@ def overwrite_static_partition(
     stage = stage_dir or work_dir(spark, "partition-stage")
     data_cols = [c for c in spark.table(table).columns if c not in spec]
     df.select(*data_cols).write.mode("overwrite").parquet(stage)
-    view = f"stage_{abs(hash(stage)) % 10**12}"
+    view = f"stage_{uuid.uuid4().hex[:12]}"
     spark.read.parquet(stage).createOrReplaceTempView(view)
     rendered = ", ".join(f"{k} = {_literal(v)}" for k, v in spec.items())
     try:
