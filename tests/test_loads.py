@@ -19,6 +19,7 @@ def test_audited_load_success_and_failure(spark, tmp_dir):
     db = new_db(spark, tmp_dir)
     t = tables.create_table(spark, f"{db}.sheet", SCHEMA)
     tables.append_rows(spark, t, spark.createDataFrame([(0, 0, 0, 0)], SCHEMA))
+    # Made-up delivery: a repeated row, an empty field and a value that is not a number.
     with open(f"{tmp_dir}/a.csv", "w") as f:
         f.write("1,2,3,\n1,2,3,\n2,,x,4\n")
     before = tables.table_location(spark, t)

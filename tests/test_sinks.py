@@ -13,6 +13,7 @@ def test_null_tokens_and_round_trip(spark, tmp_dir):
 
 
 def test_delimiter_in_value_fails(spark, tmp_dir):
+    # Made-up values that hold the delimiter or a line break.
     df = spark.createDataFrame([("x~y",)], "c string")
     with pytest.raises(Exception):
         write_delimited(df, f"{tmp_dir}/bad", "~")

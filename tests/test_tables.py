@@ -61,6 +61,7 @@ def test_external_table_drop_keeps_files(spark, tmp_dir):
     db = new_db(spark, tmp_dir)
     data = f"{tmp_dir}/csv"
     os.makedirs(data)
+    # Made-up files: empty fields and a short line.
     with open(f"{data}/a.csv", "w") as f:
         f.write("x,1,,\n,2,2020,3\nshort\n")
     t = tables.create_table(spark, f"{db}.ext", SCHEMA, using="csv", options={"sep": ",", "quote": ""}, location=data)

@@ -7,6 +7,7 @@ def one(spark, value, expr, schema="s string"):
 
 
 def test_strip_removes_tabs_controls_and_spaces(spark):
+    # Made-up padded text with control characters.
     assert one(spark, "\t \x00 a b \n\x1f", strip("s")) == "a b"
     assert one(spark, "   ", strip("s")) == ""
     assert one(spark, None, strip("s")) is None
