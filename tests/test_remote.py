@@ -65,3 +65,28 @@ def test_export_rejects_without_partial_rows(spark, tmp_dir):
     good = spark.createDataFrame([(1, " padded ")], "contactid int, name string")
     remote.export_to_remote(good, db, "contacts", not_null=["contactid"], max_lengths={"name": 50})
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/contacts").collect()] == [(1, " padded ")]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(-10**12, 10**12), st.integers(0, 10**6), st.integers(1, 64))
+def test_ranges_partition_any_span(lo, width, pieces):
+    hi = lo + width
+    preds = remote.range_predicates("k", lo, hi, pieces)
+    ranges = [tuple(int(x) for x in re.findall(r"-?\d+", p)) for p in preds]
+    assert ranges[0][0] == lo and ranges[-1][1] == hi + 1
+    assert all(a < b for a, b in ranges)
+    assert all(ranges[i][1] == ranges[i + 1][0] for i in range(len(ranges) - 1))
+    assert len(preds) <= pieces and sum("IS NULL" in p for p in preds) == 1
+
+
+def test_jdbc_names_and_listing_query(spark):
+    db = remote.JdbcDatabase(spark, "jdbc:example://host/db", {"user": "u"}, schema="sales")
+    assert db._qualified("orders") == "sales.orders"
+    assert db._qualified("orders", "other") == "other.orders"
+    assert "information_schema.tables" in db.tables_query and "'sales'" in db.tables_query
+    plain = remote.JdbcDatabase(spark, "jdbc:example://host/db", tables_query="SELECT name FROM catalog")
+    assert plain._qualified("t") == "t" and plain.tables_query == "SELECT name FROM catalog"
