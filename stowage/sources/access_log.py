@@ -96,6 +96,7 @@ def reject_reason(line: str | Column = "line") -> Column:
     return (
         F.when(F.trim(c) == "", F.lit("empty line"))
         .when(~c.contains('"'), F.lit("no quoted request"))
+        .when(F.size(F.split(c, '"')) % 2 == 0, F.lit("unbalanced quotes (truncated line)"))
         .when(~c.rlike(r"\[[^\]]+\]"), F.lit("no bracketed time"))
         .otherwise(F.lit("does not match the common or combined format"))
     )

@@ -30,8 +30,9 @@ def test_parse_fields(spark):
 
 
 def test_rejects_and_prefix_counts(spark):
-    rejected = {r["event_id"] for r in rejected_lines(log_df(spark)).collect()}
-    assert rejected == {5, 6}
+    reasons = {r["event_id"]: r["reason"] for r in rejected_lines(log_df(spark)).collect()}
+    assert set(reasons) == {5, 6}
+    assert reasons[5] == "unbalanced quotes (truncated line)" and reasons[6] == "no quoted request"
     hits = {r["addr"]: r["hits"] for r in log_hits_by_address(log_df(spark)).collect()}
     assert hits == {"192.0.2.7": 1, "192.0.2.8": 1, "fe80::1%eth0": 1}
 
