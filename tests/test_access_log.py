@@ -59,3 +59,13 @@ def test_first_arrival_and_top_k(spark):
     combined = [(i, f'h - - [03/Feb/2024:08:15:02 +0100] "GET / HTTP/1.1" 200 1 "{ref}" "a"') for i, ref in enumerate("aabbbc-")]
     top = top_referrers(log_df(spark, combined), k=2).collect()
     assert [(r["referer"], r["hits"]) for r in top] == [("b", 3), ("a", 2)]
+
+
+def test_parsed_and_rejected_written_together(spark, tmp_dir):
+    from stowage.plans.weblogs import parse_access_log_to, read_rejects
+
+    out = f"{tmp_dir}/parsed"
+    parsed = {r["event_id"] for r in parse_access_log_to(log_df(spark), out).collect()}
+    rejects = {r["event_id"]: r["line"] for r in read_rejects(spark, out).collect()}
+    assert parsed == {1, 2, 3, 4} and set(rejects) == {5, 6}
+    assert rejects[6] == "garbage"
