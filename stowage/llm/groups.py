@@ -25,7 +25,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, key: str, member: str, block_rows: int) -> DataFrame:
-    """Rows of groups with at least two rows, with columns ``lo`` and ``hi``.
+    """Rows of groups with at least two rows, with columns ``block``, ``lo`` and ``hi``.
 
     A group of up to ``block_rows`` rows is one block. A larger one is divided by
     a hash of ``member``, and each pair of its blocks gets a (lo, hi) of its own, so
@@ -40,7 +40,7 @@ def in_blocks(rows: DataFrame, key: str, member: str, block_rows: int) -> DataFr
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("lo", F.least("block", "other"))
         .withColumn("hi", F.greatest("block", "other"))
-        .drop("group_rows", "block", "other")
+        .drop("group_rows", "other")
     )
 
 
