@@ -15,10 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours. Both shrink the
     graph towards stars around the smallest nodes in a number of rounds that grows
-    with the logarithm of the graph's size. Links of a node to itself are allowed.
+    with the logarithm of the graph's size. Links of a node to itself are ignored.
     """
     shared_dir(links.sparkSession)
-    selves = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     edges = _downward(links).checkpoint()
     state = _state(edges)
     while state[0]:
@@ -32,11 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, _state(edges)
         if state == before:
             break
-    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component"))
-    return (
-        edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        .union(roots).union(selves).groupBy("node").agg(F.min("component").alias("component"))
-    )
+    stars = edges.toDF("node", "component")
+    return stars.union(stars.select("component", "component").distinct())
 
 
 def _downward(links: DataFrame) -> DataFrame:

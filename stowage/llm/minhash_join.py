@@ -149,8 +149,10 @@ def signature_groups(signed: DataFrame, likeness: Likeness) -> DataFrame:
             doc_id = group.column("doc_id").to_numpy()
             signature = numbers(group.column("signature"), np.int64).view(np.uint16)
             differing = np.zeros((len(doc_id), len(doc_id)), np.uint8)
-            for position in signature.T:
-                differing += position[:, None] != position[None, :]
+            width = POSITIONS if len(doc_id) < 50 else 1
+            for start in range(0, POSITIONS, width):
+                part = signature[:, start : start + width]
+                differing += (part[:, None] != part[None, :]).sum(axis=2, dtype=np.uint8)
             yield from _links(doc_id, differing <= distance)
 
     members = signed.mapInArrow(keys, "key long, doc_id long")
