@@ -180,7 +180,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: Likeness) -> D
 
     blocks = in_blocks(groups.select("component", F.col("node").alias("doc_id")), "component", "doc_id", BLOCK_SETS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    members = texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    members = texts.join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
     shingled = members.mapInArrow(sets, "component long, doc_id long, shingles binary").drop("component")
     return together(blocks.join(shingled, "doc_id"), "component", "lo", "hi").mapInArrow(confirm, "a long, b long")
 
