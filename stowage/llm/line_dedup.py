@@ -151,22 +151,20 @@ def _kept_lines(text: pd.Series, keep: pd.Series) -> pd.Series:
     return pd.Series([cut(t, k) for t, k in zip(text, keep)], dtype=object)
 
 
-def without_repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
-    """``docs`` with the lines that ``keep_bitmaps`` keeps in ``text``; a text that loses no line is as it was.
+def without_repeated_lines(docs: DataFrame, least: int = 10, report: str = "lines") -> DataFrame:
+    """``docs`` with only the lines that ``keep_bitmaps`` keeps in ``text``; a text that loses no line is as it was.
 
-    Every other column stays. A struct column ``lines`` is added (or replaced), with
-    n_lines and n_dropped.
+    Every other column stays. A struct column named ``report`` is added, with n_lines
+    and n_dropped.
     """
-    bitmaps = keep_bitmaps(docs, least).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.struct("n_lines", "n_dropped", "keep").alias("_lines")
-    )
-    same = docs["doc_id"].cast("long").eqNullSafe(bitmaps["_doc"]) & (F.xxhash64(docs["text"].cast("string")) == bitmaps["_hash"])
-    text = F.when(F.col("_lines.n_dropped") > 0, F.col("text"))
-    return (
-        docs.join(bitmaps.hint("merge"), same)
-        .withColumn("text", F.when(F.col("_lines.n_dropped") > 0, _kept_lines(text, "_lines.keep")).otherwise(F.col("text")))
-        .withColumn("lines", F.struct("_lines.n_lines", "_lines.n_dropped")).drop("_doc", "_hash", "_lines")
-    )
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    found = keep_bitmaps(docs, least).select(F.struct("*").alias("found"))
+    same = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("found.doc_id"))
+    same &= F.xxhash64(F.col("doc.text").cast("string")) == F.col("found.text_hash")
+    shortened = F.col("found.n_dropped") > 0
+    text = F.when(shortened, _kept_lines(F.when(shortened, F.col("doc.text")), "found.keep")).otherwise(F.col("doc.text"))
+    columns = [text.alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
+    return rows.join(found.hint("merge"), same).select(*columns, F.struct("found.n_lines", "found.n_dropped").alias(report))
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

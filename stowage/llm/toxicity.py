@@ -149,23 +149,38 @@ def toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value.words
-        place = Kept(lambda word: words.get(_plain(word)))
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                above = shared.value.above(word_features(part.column("text").to_pylist(), place, len(words)))
-                toxic = above[:, 0] > 0.5
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(above.sum(axis=1), pa.float64()), pa.array(toxic), pa.array(~toxic)],
-                    names=["doc_id", "severity", "toxic", "kept"],
-                )
+        for part, above in _scored(batches, shared.value):
+            toxic = above[:, 0] > 0.5
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(above.sum(axis=1), pa.float64()), pa.array(toxic), pa.array(~toxic)],
+                names=["doc_id", "severity", "toxic", "kept"],
+            )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, severity double, toxic boolean, kept boolean"
     )
 
 
+def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+    """The rows of ``docs`` that ``toxicity`` keeps, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, above in _scored(batches, shared.value):
+            yield part.filter(pa.array(above[:, 0] <= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _scored(batches: Iterable[pa.RecordBatch], model: OrdinalModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of the batches, with the probabilities of a grade above each threshold for their texts."""
+    place = Kept(lambda word: model.words.get(_plain(word)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            yield part, model.above(word_features(part.column("text").to_pylist(), place, len(model.words)))
+
+
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of all documents, learned from the labels table."""
     docs = read_table(spark, data_dir, "documents")
