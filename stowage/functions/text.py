@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Every character from U+0000 through U+0020 (controls and the space) counts
 # as padding; Spark's own trim() only removes spaces, so tabs would survive.
 _PADDING = r"[\x00-\x20]"
-_LEADING_OR_TRAILING_PADDING = rf"^{_PADDING}+|{_PADDING}+$"
+_LEADING_OR_TRAILING_PADDING = rf"\A{_PADDING}+|{_PADDING}+\z"
 
 # Separators used when splitting text into words: space, tab, double quote,
 # comma, parentheses and asterisk.
@@ -42,7 +42,8 @@ def regex_group_array(c: str | Column, pattern: str, groups: int) -> Column:
     """All groups of one whole-string match as an array of strings; NULL when no match.
 
     The groups are joined with a control character by one ``regexp_replace``
-    and split again, instead of one ``regexp_extract`` per group. A group
+    and split again, instead of one ``regexp_extract`` per group; only values that
+    hold that character themselves take the slower way. A group
     that did not take part in the match comes back as ''. Select this into
     its own column before reading several groups from it, so that the match
     runs once per row.
@@ -50,7 +51,9 @@ def regex_group_array(c: str | Column, pattern: str, groups: int) -> Column:
     sep = "\u0001"
     anchored = rf"\A(?:{pattern})\z"
     replacement = sep.join(f"${i}" for i in range(1, groups + 1))
-    return F.when(_col(c).rlike(anchored), F.split(F.regexp_replace(_col(c), anchored, replacement), sep))
+    joined = F.split(F.regexp_replace(_col(c), anchored, replacement), sep)
+    one_by_one = F.array(*[F.regexp_extract(_col(c), anchored, i) for i in range(1, groups + 1)])
+    return F.when(_col(c).rlike(anchored), F.when(_col(c).contains(sep), one_by_one).otherwise(joined))
 
 
 def regex_groups(c: str | Column, pattern: str, names: list[str]) -> Column:

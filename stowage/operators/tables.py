@@ -9,15 +9,18 @@ correction derived from a table is staged in the work folder first.
 from __future__ import annotations
 
 import contextlib
+import json
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.session import work_dir
 
 PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+SPARE_FOLDER = "__spare"
 
 
 def create_table(
@@ -68,10 +71,42 @@ def _by_name(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     return df.select(*spark.table(table).columns)
 
 
-def replace_rows(spark: SparkSession, table: str, df: DataFrame) -> None:
-    """Replace every row of an existing table; its definition is kept."""
-    with _overwrite_mode(spark, "static"):
-        _by_name(spark, table, df).write.insertInto(table, overwrite=True)
+def replace_rows(spark: SparkSession, table: str, df: DataFrame) -> int:
+    """Replace every row of an existing table and return the new number of rows.
+
+    The old rows stay until all new ones are written, so a failed load changes
+    nothing. A partitioned table takes over whole partitions when the write commits,
+    and then loses those that got no rows. Any other table has two folders that it
+    uses in turn: rows go to the one it doesn't read, which then becomes its location.
+    """
+    rows, written = _by_name(spark, table, df), Observation()
+    partitions = partition_columns(spark, table)
+    count = F.count(F.lit(1)).alias("rows")
+    if partitions:
+        folder = F.to_json(F.struct(*partitions), {"ignoreNullFields": "false"})
+        before = spark.table(table).select(folder.alias("folder")).distinct().collect()
+        with _overwrite_mode(spark, "dynamic"):
+            rows.observe(written, count, F.collect_set(folder).alias("filled")).write.insertInto(table, overwrite=True)
+        for emptied in {r["folder"] for r in before} - set(written.get["filled"]):
+            spec = ", ".join(f"{c} = {_literal(v)}" for c, v in json.loads(emptied).items())
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    else:
+        location = table_location(spark, table).rstrip("/")
+        spare = location.removesuffix(SPARE_FOLDER) if location.endswith(SPARE_FOLDER) else location + SPARE_FOLDER
+        twin = f"{table}_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE {twin} LIKE {table} LOCATION '{_escape(spare)}'")
+        try:
+            with _overwrite_mode(spark, "static"):
+                rows.observe(written, count).write.insertInto(twin, overwrite=True)
+        finally:
+            spark.sql(f"DROP TABLE {twin}")  # it has a location of its own, so the files stay
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_escape(spare)}'")
+    spark.catalog.refreshTable(table)
+    return int(written.get["rows"])
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
 def append_rows(spark: SparkSession, table: str, df: DataFrame) -> None:
@@ -124,30 +159,24 @@ def overwrite_static_partition(
 
 
 def _literal(v: object) -> str:
+    if v is None:
+        return "NULL"
     return f"'{_escape(v)}'" if isinstance(v, str) else str(v)
 
 
 def cluster_for_buckets(
-    df: DataFrame,
-    partition_cols: list[str],
-    bucket_col: str,
-    buckets: int,
-    tasks_per_bucket: int | None = None,
+    df: DataFrame, partition_cols: list[str], bucket_col: str, buckets: int, sort_col: str | None = None
 ) -> DataFrame:
-    """Range-partition rows on (partition values, bucket id, salt) before a bucketed write.
+    """Range-partition rows on (partition values, bucket id, sort column) before a bucketed write.
 
-    The bucket id is Spark's own (Murmur3 hash modulo the bucket count), so
-    most write tasks hold one bucket of one partition and write one file;
-    the salt spreads a hot key (one origin can hold a tenth of the rows)
-    over ``tasks_per_bucket`` tasks instead of one. Without a value the
-    number follows ``spark.sql.shuffle.partitions``.
+    The bucket id is Spark's own (Murmur3 hash modulo the bucket count), so most
+    write tasks hold few buckets and write few files. A hot bucket spreads over
+    several tasks, each with a range of the sort column that no other has. Adaptive
+    execution fits the number of tasks to the data.
     """
-    spark = df.sparkSession
-    per_bucket = tasks_per_bucket or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // buckets)
     bucket_id = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(per_bucket))
-    keys = [F.col(c) for c in partition_cols] + [bucket_id, salt]
-    return df.repartitionByRange(buckets * per_bucket, *keys)
+    last = F.col(sort_col) if sort_col else F.xxhash64(*df.columns[:3])
+    return df.repartitionByRange(*partition_cols, bucket_id, last)
 
 
 def write_bucketed(
@@ -158,32 +187,31 @@ def write_bucketed(
     buckets: int,
     sort_col: str | None,
 ) -> None:
-    """Save ``df`` as a Parquet table partitioned, hash-clustered into buckets and sorted.
+    """Load ``df`` into a Parquet table partitioned, hash-clustered into buckets and sorted.
 
-    Rows are clustered first (:func:`cluster_for_buckets`) so that each
-    partition gets about one file per bucket and salt instead of one per
-    bucket for every write task.
+    The table is created if it doesn't exist. Partitions that receive rows are
+    replaced whole; the others keep theirs.
     """
-    writer = (
-        cluster_for_buckets(df, partition_cols, bucket_col, buckets)
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("compression", "snappy")
-        .partitionBy(*partition_cols)
-        .bucketBy(buckets, bucket_col)
-    )
-    if sort_col:
-        writer = writer.sortBy(sort_col)
-    writer.saveAsTable(table)
+    spark = df.sparkSession
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    create_table(spark, table, schema, partitioned_by=partition_cols, buckets=(buckets, bucket_col, sort_col))
+    rows = cluster_for_buckets(_by_name(spark, table, df), partition_cols, bucket_col, buckets, sort_col)
+    with _overwrite_mode(spark, "dynamic"):
+        rows.write.insertInto(table, overwrite=True)
 
 
 def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
     """(bucket count, bucket columns) of a table, or None when it is not bucketed."""
-    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    if "Num Buckets" not in info:
-        return None
-    cols = [c.strip(" `") for c in info.get("Bucket Columns", "").strip("[]").split(",") if c.strip()]
-    return int(info["Num Buckets"]), cols
+    info = _description(spark, table)
+    return (int(info["Num Buckets"]), _names(info, "Bucket Columns")) if "Num Buckets" in info else None
+
+
+def _description(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def _names(info: dict[str, str], field: str) -> list[str]:
+    return [c.strip(" `") for c in info.get(field, "").strip("[]").split(",") if c.strip()]
 
 
 def query_through_view(spark: SparkSession, view: str, source_table: str, query: str) -> DataFrame:
@@ -237,14 +265,15 @@ def clone_database(
     keep_location: bool = False,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Recreate every table of ``source_db`` in ``target_db`` with the same layout and rows.
+    """Recreate every table and view of ``source_db`` in ``target_db`` with the same layout and rows.
 
     Each table is created with ``CREATE TABLE … LIKE`` (same columns, types,
     partition columns and buckets; names are never rewritten) and its rows
     copied by a distributed insert; several tables copy at once. With
     ``keep_location`` the clone registers external tables over the source
-    files instead of copying them. Returns one row per table with the
-    source and target row counts.
+    files instead of copying them. Views follow (see :func:`clone_views`); if one
+    can't be recreated, the clone fails after all else is done. Returns one row per
+    table with the source and target row counts.
     """
     location = f" LOCATION '{_escape(target_location)}'" if target_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target_db}{location}")
@@ -252,24 +281,26 @@ def clone_database(
 
     def copy(name: str) -> None:
         src, dst = f"{source_db}.{name}", f"{target_db}.{name}"
+        part_cols = partition_columns(spark, src)
         if keep_location:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {dst} LIKE {src} LOCATION '{_escape(table_location(spark, src))}'")
-            if any(c.isPartition for c in spark.catalog.listColumns(src)):
+            if part_cols:
                 spark.sql(f"ALTER TABLE {dst} RECOVER PARTITIONS")
             return
         spark.sql(f"CREATE TABLE IF NOT EXISTS {dst} LIKE {src}")
         rows = spark.table(src)
-        part_cols = [c.name for c in spark.catalog.listColumns(src) if c.isPartition]
         spec = bucket_spec(spark, src)
         if spec and len(spec[1]) == 1:
-            rows = cluster_for_buckets(rows, part_cols, spec[1][0], spec[0])
+            sort_cols = _names(_description(spark, src), "Sort Columns")
+            rows = cluster_for_buckets(rows, part_cols, spec[1][0], spec[0], *sort_cols[:1])
         elif part_cols:
             rows = rows.hint("rebalance", *part_cols)
-        with _overwrite_mode(spark, "dynamic"):
-            rows.write.insertInto(dst, overwrite=True)
+        rows.write.insertInto(dst, overwrite=True)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with _overwrite_mode(spark, "dynamic"), ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(copy, tables))
+    if failed := clone_views(spark, source_db, target_db):
+        raise RuntimeError(f"views of {source_db} that could not be recreated in {target_db}: {failed}")
 
     def counted(db: str, name: str, side: str) -> DataFrame:
         return spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).alias("n")).select(
@@ -286,3 +317,45 @@ def clone_database(
         F.sum(F.when(F.col("side") == "source", F.col("n"))).cast("bigint").alias("source_rows"),
         F.sum(F.when(F.col("side") == "target", F.col("n"))).cast("bigint").alias("target_rows"),
     )
+
+
+# Literals, comments and quoted names of a query, which may hold a database's name without naming it.
+_NOT_NAMES = r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|--[^\n]*|/\*.*?\*/"
+
+
+def renamed_database(query: str, source_db: str, target_db: str) -> str:
+    """``query`` with tables of ``source_db`` taken from ``target_db``; texts and comments stay as they are."""
+    name = re.escape(source_db)
+    names = re.compile(rf"({_NOT_NAMES})|(?<![\w.`])(?:{name}|`{name}`)(?=\s*\.)", re.S | re.I)
+    return names.sub(lambda found: found[1] or f"`{target_db}`", query)
+
+
+def clone_views(spark: SparkSession, source_db: str, target_db: str) -> dict[str, str]:
+    """Recreate the views of ``source_db`` in ``target_db``, where they read the tables and views of the same names.
+
+    Views that read other views are tried again once those exist. Returns the views
+    that could not be recreated, with the reason.
+    """
+    left = {}
+    for view in spark.catalog.listTables(source_db):
+        if view.tableType == "VIEW" and not view.isTemporary:
+            info = _description(spark, f"{source_db}.{view.name}")
+            columns = ", ".join(f"`{c.name}`" for c in spark.catalog.listColumns(f"{source_db}.{view.name}"))
+            query = renamed_database(info["View Text"], source_db, target_db)
+            left[view.name] = f"CREATE OR REPLACE VIEW `{target_db}`.`{view.name}` ({columns}) AS {query}"
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(target_db)  # for names without a database
+    try:
+        while left:
+            reasons = {}
+            for name, statement in left.items():
+                try:
+                    spark.sql(statement)
+                except Exception as error:
+                    reasons[name] = str(error)
+            if len(reasons) == len(left):
+                return reasons
+            left = {name: left[name] for name in reasons}
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    return {}

@@ -1,8 +1,8 @@
 """Call-centre reporting over inbound calls, their topics and the client list.
 
 The period filter runs on both inputs before the join, so only the period's
-rows are shuffled; the client list is joined last as a key-only relation and
-broadcast when proven small (one client holds about a tenth of the calls).
+rows are shuffled; the client list is joined to the calls first as a key-only
+relation, broadcast when proven small, so calls of other clients aren't shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ REPORT_COLUMNS = [
     "call_subtopic_description",
 ]
 
+REPORT_ORDER = ["call_date", "call_beg_tm", "assc_id"]
+
 
 def call_report(
     calls: DataFrame,
@@ -60,13 +62,9 @@ def call_report(
         strip("call_topic_description").alias("call_topic_description"),
         strip("call_subtopic_description").alias("call_subtopic_description"),
     )
-    joined = in_period_calls.join(in_period_topics, ["clnt_id", "call_id"])
     client_ids, _ = broadcast_if_small(clients.select("clnt_id"))
-    return (
-        joined.join(client_ids, "clnt_id")
-        .select(*REPORT_COLUMNS)
-        .orderBy(F.asc("call_date"), F.asc("call_beg_tm"), F.asc("assc_id"))
-    )
+    listed = in_period_calls.join(client_ids, "clnt_id")
+    return listed.join(in_period_topics, ["clnt_id", "call_id"]).select(*REPORT_COLUMNS).orderBy(*REPORT_ORDER)
 
 
 def call_report_to_file(
@@ -83,13 +81,14 @@ def call_report_to_file(
     (replacing earlier output) and return the report rows read back from it.
 
     NULL text is written as \\N so the rows read back exactly; reading the
-    file back is far cheaper than running the joins a second time.
+    file back is far cheaper than running the joins a second time. Part files are
+    read in any order, so the rows are sorted again.
     """
     report = call_report(
         spark.table(calls_table), spark.table(topics_table), spark.table(clients_table), from_dt, thru_dt, date_fmt
     )
     write_delimited(report, output_path, "~", null_string=NULL_STRING_TOKEN)
-    return read_delimited_lines(spark, output_path, report.schema, "~", null_string=NULL_STRING_TOKEN)
+    return read_delimited_lines(spark, output_path, report.schema, "~", null_string=NULL_STRING_TOKEN).orderBy(*REPORT_ORDER)
 
 
 def call_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

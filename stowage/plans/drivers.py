@@ -29,25 +29,14 @@ def abnormal(events: DataFrame) -> DataFrame:
 # --- nested bags ---------------------------------------------------------------------------
 
 
-def abnormal_events(events: DataFrame, part_rows: int = 10_000) -> DataFrame:
-    """Each driver's non-normal events nested as bags of whole rows, driver id included.
-
-    A bag is never collected whole into one task: drivers are counted first
-    (a small aggregate), and a driver with more than ``part_rows`` events
-    has its events hashed into ``ceil(count / part_rows)`` parts, each
-    collected separately, so a driver holding a tenth of all events becomes
-    many bounded rows. Every event appears in exactly one part; the bag is
-    unordered.
+def abnormal_events(events: DataFrame) -> DataFrame:
+    """Non-normal events nested as bags of whole rows, one for each driver and hour (``eventdate``).
+
+    What a driver does in an hour bounds the size of a bag, however many events
+    the table holds. Every event is in exactly one bag; the bags are unordered.
     """
-    bad = abnormal(events)
-    counts = bad.groupBy("driverid").agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(part_rows))).cast("long")
-    per_driver, _ = broadcast_if_small(counts.select("driverid", parts.alias("_parts")))
-    keyed = bad.join(per_driver, "driverid", "left")
-    part = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.col("_parts"))
     return (
-        keyed.withColumn("part", F.coalesce(part, F.lit(0).cast("long")))
-        .groupBy("driverid", "part")
+        abnormal(events).groupBy("driverid", "eventdate")
         .agg(F.collect_list(F.struct(*events.columns)).alias("events"))
     )
 

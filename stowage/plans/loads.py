@@ -9,16 +9,16 @@ target's old rows in place. Each load appends one status record.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.tables import append_rows, create_table, replace_rows, table_location
-from stowage.session import work_dir
+from stowage.operators.tables import append_rows, create_table, replace_rows
 from stowage.sources.delimited import read_delimited
 from stowage.sources.remote import RemoteDatabase
 
+LOG = logging.getLogger(__name__)
 STATUS_SCHEMA = "process string, step string, target string, row_count bigint, started_at timestamp, status string"
 STATUS_COLUMNS = [c.split()[0] for c in STATUS_SCHEMA.split(", ")]
 SUCCEEDED, FAILED = "C", "F"
@@ -34,48 +34,6 @@ def _record(spark: SparkSession, status_table: str, rows: list[tuple]) -> DataFr
     return status
 
 
-def stage_counted(df: DataFrame, stage_path: str) -> tuple[DataFrame, int]:
-    """Write ``df`` to a staging folder, counting its rows during the write."""
-    observed = Observation()
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(stage_path)
-    return df.sparkSession.read.parquet(stage_path), int(observed.get["rows"])
-
-
-def _swappable(spark: SparkSession, table: str) -> bool:
-    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(table))
-    return info.get("Provider", "").lower() == "parquet" and not partitioned and "Num Buckets" not in info
-
-
-def replace_counted(spark: SparkSession, table: str, df: DataFrame) -> int:
-    """Replace a table's rows with ``df``; return the row count observed while writing.
-
-    For an unpartitioned Parquet table the rows are written once, into a new
-    folder beside the table's current one, and the table is then pointed at
-    it (its definition is kept). Other tables are staged in the work folder
-    and copied in. Either way the old files are untouched until the rows
-    are in place, so a failed load leaves the old rows.
-    """
-    rows = df.select(*spark.table(table).columns)
-    if _swappable(spark, table):
-        location = table_location(spark, table).rstrip("/")
-        fresh = f"{location}__load_{uuid.uuid4().hex[:12]}"
-        observed = Observation()
-        (
-            rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-            .write.mode("errorifexists")
-            .option("compression", "snappy")
-            .parquet(fresh)
-        )
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
-        spark.catalog.refreshTable(table)
-        return int(observed.get["rows"])
-    staged, n = stage_counted(rows, work_dir(spark, "stage"))
-    replace_rows(spark, table, staged)
-    spark.catalog.refreshTable(table)
-    return n
-
-
 def load_with_audit(
     spark: SparkSession,
     df: DataFrame,
@@ -88,11 +46,12 @@ def load_with_audit(
 
     On failure the status is 'F' with 0 rows and the target keeps its rows.
     """
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     try:
-        n = replace_counted(spark, target_table, df)
+        n = replace_rows(spark, target_table, df)
         row = (process, step, target_table, n, started, SUCCEEDED)
     except Exception:
+        LOG.exception("%s: loading %s failed", process, target_table)
         row = (process, step, target_table, 0, started, FAILED)
     return _record(spark, status_table, [row])
 
@@ -141,21 +100,22 @@ def refresh_from_manifest(
     """Reload each manifest entry's target from the remote database, in order.
 
     Each import is written (and counted) before the target switches to it
-    (see :func:`replace_counted`), so the definition is kept and a failed
+    (see :func:`stowage.operators.tables.replace_rows`), so the definition is kept and a failed
     import leaves the old rows. The run stops at the first failure; every
     attempted entry appends a status row, and this run's rows are returned.
     """
     create_status_table(spark, status_table)
     rows: list[tuple] = []
     for entry in read_manifest(spark, manifest_path):
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        started = dt.datetime.now(dt.timezone.utc)
         target = entry["target_table"]
         try:
             columns = [c.strip() for c in entry["column_list"].split(",") if c.strip()]
             imported = remote.read(entry["source_table"], columns=columns or None, schema=entry["source_schema"] or None)
-            n = replace_counted(spark, target, imported)
+            n = replace_rows(spark, target, imported)
             rows.append((process, "import", target, n, started, SUCCEEDED))
         except Exception:
+            LOG.exception("%s: importing %s failed", process, target)
             rows.append((process, "import", target, 0, started, FAILED))
             break
     return _record(spark, status_table, rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,11 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one job's files."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-        os.makedirs(base, exist_ok=True)
-    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_database(spark: SparkSession, label: str) -> str:

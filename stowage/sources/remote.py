@@ -1,7 +1,7 @@
 """Copying tables between a remote relational database and the warehouse.
 
 ``JdbcDatabase`` reads and writes over JDBC. The import functions accept any
-object with the same four methods (``list_tables``, ``read``, ``bounds``,
+object with the same methods (``list_tables``, ``read``, ``query``, ``bounds``,
 ``append``), so the same jobs run against another source of tables.
 Imports are snappy-compressed Parquet; parallel imports split the key range
 into contiguous pieces read by concurrent tasks.
@@ -26,6 +26,8 @@ class RemoteDatabase(Protocol):
         schema: str | None = None,
     ) -> DataFrame: ...
 
+    def query(self, query: str) -> DataFrame: ...
+
     def bounds(self, table: str, column: str) -> tuple[object, object]: ...
 
     def append(self, table: str, df: DataFrame) -> None: ...
@@ -72,6 +74,9 @@ class JdbcDatabase:
             df = self._reader().option("dbtable", name).load()
         return df.select(*columns) if columns else df
 
+    def query(self, query) -> DataFrame:
+        return self._reader().option("query", query).load()
+
     def bounds(self, table, column):
         q = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self._qualified(table)}"
         row = self._reader().option("query", q).load().first()
@@ -82,20 +87,16 @@ class JdbcDatabase:
 
 
 def range_predicates(column: str, lo: int, hi: int, pieces: int) -> list[str]:
-    """Contiguous, non-overlapping ranges covering [lo, hi] (NULLs go to the first piece)."""
-    pieces = max(1, pieces)
+    """Contiguous ranges about [lo, hi] that together hold every value once (NULLs in the first).
+
+    The first and last are open-ended, so values beside whole numbers aren't lost.
+    """
     span = hi - lo + 1
-    cuts = [lo + (span * i) // pieces for i in range(pieces)] + [hi + 1]
-    preds = []
-    for i in range(pieces):
-        a, b = cuts[i], cuts[i + 1]
-        if a >= b:
-            continue
-        p = f"{column} >= {a} AND {column} < {b}"
-        if not preds:
-            p = f"({p}) OR {column} IS NULL"
-        preds.append(p)
-    return preds
+    cuts = sorted({lo + (span * i) // pieces for i in range(1, pieces)} - {lo})
+    if not cuts:
+        return [f"{column} IS NULL OR {column} IS NOT NULL"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
 
 def _save(df: DataFrame, table: str) -> None:
@@ -136,11 +137,19 @@ def import_parallel(
     return spark.table(target_table)
 
 
+class ImportFailed(RuntimeError):
+    """An import of several tables that stopped at ``table``; ``done`` lists (table, rows) imported before it."""
+
+    def __init__(self, table: str, done: list[tuple[str, int]]):
+        super().__init__(f"importing remote table {table} failed; imported before it: {done}")
+        self.table, self.done = table, done
+
+
 def import_all(spark: SparkSession, remote: RemoteDatabase, database: str) -> DataFrame:
     """Import every remote table into ``database`` under the same (lower-case) name.
 
-    Row counts are observed during each write. The run stops at the first
-    failed import and reports the tables imported before it.
+    Row counts are observed during each write. The run stops at the first failed
+    import with an :class:`ImportFailed` that names it and the tables imported before.
     """
     done: list[tuple[str, int]] = []
     for name in remote.list_tables():
@@ -148,8 +157,8 @@ def import_all(spark: SparkSession, remote: RemoteDatabase, database: str) -> Da
         target = f"{database}.{name.lower()}"
         try:
             _save(remote.read(name).observe(observed, F.count(F.lit(1)).alias("rows")), target)
-        except Exception:
-            break
+        except Exception as error:
+            raise ImportFailed(name, done) from error
         done.append((name.lower(), int(observed.get["rows"])))
     return spark.createDataFrame(done, "table_name string, row_count bigint")
 
@@ -167,6 +176,15 @@ def import_query_into(
     return spark.table(target_table)
 
 
+def import_result_into(spark: SparkSession, remote: RemoteDatabase, query: str, target_table: str) -> DataFrame:
+    """Insert the rows of a query that the remote database runs into an existing catalog table, by column name.
+
+    Joins and filters of the query happen there; only its result is read.
+    """
+    remote.query(query).select(*spark.table(target_table).columns).write.insertInto(target_table)
+    return spark.table(target_table)
+
+
 def export_to_remote(
     df: DataFrame,
     remote: RemoteDatabase,

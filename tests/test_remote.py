@@ -1,5 +1,9 @@
 import re
+from decimal import Decimal
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stowage.sources import remote
@@ -31,14 +35,15 @@ class FolderDatabase:
         df.write.mode("append").parquet(self.tables[table])
 
 
-def test_ranges_cover_bounds():
-    for lo, hi, n in [(1, 10, 4), (5, 5, 4), (0, 2, 8), (-7, 100, 3)]:
-        preds = remote.range_predicates("k", lo, hi, n)
-        assert "IS NULL" in preds[0]
-        ranges = [tuple(int(x) for x in re.findall(r"-?\d+", p)) for p in preds]
-        covered = [k for k in range(lo - 2, hi + 3) if sum(a <= k < b for a, b in ranges) == 1]
-        assert covered == list(range(lo, hi + 1))
-        assert all(sum(a <= k < b for a, b in ranges) <= 1 for k in range(lo - 2, hi + 3))
+def holds(predicate, value):
+    """Whether a range predicate on ``k`` holds for a value."""
+    number = r"-?\d+"
+    if value is None:
+        return "IS NULL" in predicate
+    if "IS NOT NULL" in predicate:
+        return True
+    low, high = re.search(f">= ({number})", predicate), re.search(f"< ({number})", predicate)
+    return (not low or value >= int(low[1])) and (not high or value < int(high[1]))
 
 
 def test_parallel_import_equals_serial(spark, tmp_dir):
@@ -48,8 +53,19 @@ def test_parallel_import_equals_serial(spark, tmp_dir):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS rt LOCATION '{tmp_dir}/rt'")
     got = remote.import_parallel(spark, db, "orders", "order_id", "rt.par", readers=4)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
-    summary = remote.import_all(spark, FolderDatabase(spark, {"orders": f"{tmp_dir}/src", "missing": f"{tmp_dir}/nope"}), "rt")
-    assert [tuple(r) for r in summary.collect()] == [("orders", 101)]
+    missing = FolderDatabase(spark, {"orders": f"{tmp_dir}/src", "missing": f"{tmp_dir}/nope", "later": f"{tmp_dir}/src"})
+    with pytest.raises(remote.ImportFailed, match="missing") as failure:
+        remote.import_all(spark, missing, "rt")
+    assert failure.value.table == "missing" and failure.value.done == [("orders", 101)]
+    assert spark.table("rt.orders").count() == 101 and not spark.catalog.tableExists("rt.later")
+
+
+def test_parallel_import_keeps_decimal_keys(spark, tmp_dir):
+    keys = [Decimal(k) for k in ("-3.5", "-3.1", "0", "0.5", "7.9")] + [None]
+    spark.createDataFrame([(k,) for k in keys], "k decimal(5,1)").write.parquet(f"{tmp_dir}/src")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS rd LOCATION '{tmp_dir}/rd'")
+    got = remote.import_parallel(spark, FolderDatabase(spark, {"t": f"{tmp_dir}/src"}), "t", "k", "rd.t", readers=3)
+    assert sorted((r["k"] for r in got.collect()), key=str) == sorted(keys, key=str)
 
 
 def test_export_rejects_without_partial_rows(spark, tmp_dir):
@@ -67,20 +83,13 @@ def test_export_rejects_without_partial_rows(spark, tmp_dir):
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/contacts").collect()] == [(1, " padded ")]
 
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-
 @settings(max_examples=200, deadline=None)
 @given(st.integers(-10**12, 10**12), st.integers(0, 10**6), st.integers(1, 64))
-def test_ranges_partition_any_span(lo, width, pieces):
-    hi = lo + width
-    preds = remote.range_predicates("k", lo, hi, pieces)
-    ranges = [tuple(int(x) for x in re.findall(r"-?\d+", p)) for p in preds]
-    assert ranges[0][0] == lo and ranges[-1][1] == hi + 1
-    assert all(a < b for a, b in ranges)
-    assert all(ranges[i][1] == ranges[i + 1][0] for i in range(len(ranges) - 1))
-    assert len(preds) <= pieces and sum("IS NULL" in p for p in preds) == 1
+def test_ranges_hold_every_value_once(lo, width, pieces):
+    preds = remote.range_predicates("k", lo, lo + width, pieces)
+    assert 1 <= len(preds) <= pieces
+    for value in (None, lo - 0.5, lo, lo + 0.5, lo + width // 2, lo + width, lo + width + 0.9):
+        assert sum(holds(p, value) for p in preds) == 1
 
 
 def test_jdbc_names_and_listing_query(spark):

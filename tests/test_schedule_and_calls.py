@@ -87,24 +87,39 @@ def test_call_report_rules(spark):
     assert all(r["alias1"] == "Inbound" for r in rows)
 
 
-def test_abnormal_event_bags_split_hot_drivers(spark):
+def test_abnormal_event_bags_hold_an_hour_of_a_driver(spark):
     from stowage.plans.drivers import abnormal_events
-
-    schema = (
-        "driverid int, truckid int, eventtime string, eventtype string, longitude double, latitude double, "
-        "eventkey string, correlationid long, drivername string, routeid long, routename string, eventdate string"
-    )
-    # Made-up events: one hot driver, a quiet one, NULL and normal types, a repeated row.
-    rows = [(1, 1, f"t{i}", "Overspeed", 0.0, 0.0, "k", i, "n", 1, "r", "d") for i in range(25)]
-    rows += [(2, 1, "t", "Normal ", None, None, "k", 99, "n", 1, "r", "d")] * 2
-    rows += [(2, 1, "t", "Normal", None, None, "k", 98, "n", 1, "r", "d"), (3, 1, "t", None, 0.0, 0.0, "k", 97, "n", 1, "r", "d")]
-    bags = abnormal_events(spark.createDataFrame(rows, schema), part_rows=10).collect()
-    hot = [b for b in bags if b["driverid"] == 1]
-    assert len(hot) >= 2 and sum(len(b["events"]) for b in hot) == 25
-    assert sorted(e["correlationid"] for b in hot for e in b["events"]) == list(range(25))
-    quiet = [b for b in bags if b["driverid"] == 2]
-    assert len(quiet) == 1 and len(quiet[0]["events"]) == 2
-    assert {b["driverid"] for b in bags} == {1, 2}
+    from stowage.streaming.feeds import TRUCK_EVENT_SCHEMA
+
+    # Made-up events: one busy driver over two hours, a quiet one, NULL and normal types, a repeated row.
+    rows = [(1, 1, f"t{i}", "Overspeed", 0.0, 0.0, "k", i, "n", 1, "r", f"h{i % 2}") for i in range(25)]
+    rows += [(2, 1, "t", "Normal ", None, None, "k", 99, "n", 1, "r", "h0")] * 2
+    rows += [(2, 1, "t", "Normal", None, None, "k", 98, "n", 1, "r", "h0"), (3, 1, "t", None, 0.0, 0.0, "k", 97, "n", 1, "r", "h0")]
+    bags = abnormal_events(spark.createDataFrame(rows, TRUCK_EVENT_SCHEMA)).collect()
+    found = {(b["driverid"], b["eventdate"]): sorted(e["correlationid"] for e in b["events"]) for b in bags}
+    assert len(bags) == 3
+    assert found == {(1, "h0"): list(range(0, 25, 2)), (1, "h1"): list(range(1, 25, 2)), (2, "h0"): [99, 99]}
+
+
+def test_call_report_keeps_its_order_over_several_files(spark, tmp_dir):
+    from stowage.plans import calls
+
+    rows = [(i, 1, f"2018-03-{i % 28 + 1:02d}", f"{i % 24:02d}:00:00", i) for i in range(400)]
+    columns = "call_id long, clnt_id long, call_date string, call_beg_tm string, assc_id long"
+    topics = [(*r, 1, "topic", "word " * (r[0] % 50)) for r in rows]
+    spark.createDataFrame(rows, columns).createOrReplaceTempView("r_calls")
+    more = columns + ", call_topic_id long, call_topic_description string, call_subtopic_description string"
+    spark.createDataFrame(topics, more).createOrReplaceTempView("r_topics")
+    spark.createDataFrame([(1,)], "clnt_id long").createOrReplaceTempView("r_clients")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report = calls.call_report_to_file(
+            spark, "r_calls", "r_topics", "r_clients", "2018-03-01", "2018-03-31", "yyyy-MM-dd", f"{tmp_dir}/report"
+        )
+        found = [(r["call_date"], r["call_beg_tm"], r["assc_id"]) for r in report.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found) == 400 and found == sorted(found)
 
 
 def test_conflicting_changes_can_fail_the_update(spark):

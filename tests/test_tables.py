@@ -1,6 +1,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from stowage.operators import tables
@@ -112,3 +113,60 @@ def test_clone_over_source_files(spark, tmp_dir):
     assert tables.table_location(spark, f"{db}_ext.p") == tables.table_location(spark, t)
     spark.sql(f"DROP TABLE {db}_ext.p")
     assert spark.table(t).count() == 2
+
+
+def failing_rows(spark):
+    return spark.range(50).select(
+        F.when(F.col("id") > 40, F.raise_error(F.lit("broken delivery"))).cast("string").alias("v"),
+        F.lit(1).alias("n"), F.lit(2020).alias("y"), F.lit(1).alias("m"),
+    )
+
+
+@pytest.mark.parametrize("layout", [{}, {"using": "csv", "options": {"sep": "|"}}, {"partitioned_by": ["y", "m"]}])
+def test_reloads_repeat_and_failed_ones_keep_the_old_rows(spark, tmp_dir, layout):
+    db = new_db(spark, tmp_dir)
+    t = tables.create_table(spark, f"{db}.t", SCHEMA, **layout)
+    for i in range(6):
+        rows = [(f"a{i}", i, 2020, i % 3), (f"b{i}", i, 2021, 1)]
+        assert tables.replace_rows(spark, t, spark.createDataFrame(rows, SCHEMA)) == 2
+        assert sorted(map(tuple, spark.table(t).collect())) == rows
+    with pytest.raises(Exception, match="broken delivery"):
+        tables.replace_rows(spark, t, failing_rows(spark))
+    assert sorted(map(tuple, spark.table(t).collect())) == rows
+    assert len(os.listdir(f"{tmp_dir}/{db}")) <= 2
+    assert [x.name for x in spark.catalog.listTables(db)] == ["t"]
+
+
+def test_bucketed_loads_keep_other_partitions_and_day_ranges_apart(spark, tmp_dir):
+    db = new_db(spark, tmp_dir)
+
+    def rows(month, count):
+        return [(f"o{i % 7 if i % 3 else 0}", i % 31, 2020, month) for i in range(count)]
+
+    june, july = rows(6, 3000), rows(7, 2000)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps many tasks for few rows
+    try:
+        for part in (june, rows(7, 10), july):
+            tables.write_bucketed(spark.createDataFrame(part, SCHEMA), f"{db}.b", ["y", "m"], "v", 4, "n")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(map(tuple, spark.table(f"{db}.b").collect())) == sorted(june + july)
+    files = spark.table(f"{db}.b").groupBy(
+        "m", F.pmod(F.hash("v"), F.lit(4)).alias("bucket"), F.col("_metadata.file_path").alias("file")
+    ).agg(F.min("n").alias("low"), F.max("n").alias("high")).orderBy("m", "bucket", "low", "high").collect()
+    assert len({r["file"] for r in files}) == len(files)
+    for one, two in zip(files, files[1:]):
+        assert (one["m"], one["bucket"]) != (two["m"], two["bucket"]) or one["high"] < two["low"]
+
+
+def test_clone_leaves_the_session_as_it_was_and_brings_views(spark, tmp_dir):
+    db = new_db(spark, tmp_dir)
+    for name in ("p", "q", "r"):
+        spark.createDataFrame([(name, 1, 1, 1), ("x", 2, 1, 1)], SCHEMA).write.saveAsTable(f"{db}.{name}")
+    spark.sql(f"CREATE VIEW {db}.first_view AS SELECT v FROM `{db}`.p WHERE n = 1")
+    spark.sql(f"CREATE VIEW {db}.a_second AS SELECT v, '{db}.p' AS label FROM {db}.first_view /* {db}.p */")
+    tables.clone_database(spark, db, f"{db}_c")
+    assert spark.conf.get(tables.PARTITION_OVERWRITE_MODE) == "static"
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+    assert [tuple(r) for r in spark.table(f"{db}_c.a_second").collect()] == [("p", f"{db}.p")]
+    assert {t.name for t in spark.catalog.listTables(f"{db}_c") if t.tableType == "VIEW"} == {"a_second", "first_view"}

@@ -11,6 +11,7 @@ def test_strip_removes_tabs_controls_and_spaces(spark):
     assert one(spark, "\t \x00 a b \n\x1f", strip("s")) == "a b"
     assert one(spark, "   ", strip("s")) == ""
     assert one(spark, None, strip("s")) is None
+    assert one(spark, "a \u0085", strip("s")) == "a \u0085" and one(spark, "a \u2028", strip("s")) == "a \u2028"
     assert one(spark, " x ", strip("s")) == " x "
 
 
@@ -27,6 +28,8 @@ def test_regex_groups_one_match(spark):
     assert one(spark, "zz a=1;b=2", regex_groups("s", r"a=(\d+);b=(\d+)", ["x", "y"])) is None
     g = one(spark, "k", regex_groups("s", r"(k)(m)?", ["a", "b"]))
     assert (g["a"], g["b"]) == ("k", "")
+    g = one(spark, "a\u0001=b\u0001", regex_groups("s", r"(.+)=(.+)", ["a", "b"]))
+    assert (g["a"], g["b"]) == ("a\u0001", "b\u0001")
 
 
 def test_tokenize_drops_empty_pieces(spark):
