@@ -34,8 +34,8 @@ class WordIds:
     def __init__(self, definition: str):
         pieces = pieces_of(definition)
         tokens = pieces.tokenizer.model.tokenize
-        special = lambda number: np.array([number], "<u4").tobytes()
-        in_piece = Kept(lambda piece: np.array([t.id for t in tokens(piece)], "<u4").tobytes())
+        special = lambda number: number.to_bytes(4, "little")
+        in_piece = Kept(lambda piece: b"".join([t.id.to_bytes(4, "little") for t in tokens(piece)]))
         self.in_word = Kept(lambda word: b"".join(pieces.of(word, in_piece.__getitem__, special)))
 
     def __call__(self, text: str) -> bytes:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
 
-KEPT = 1_000_000
+KEPT = 2_000_000
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+LATIN_END = "\u0250"
+# Bytes that are printable in Latin-1 stand for themselves, the others for the characters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in _PRINTABLE)}
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -20,6 +25,11 @@ def white_space_words(text: str) -> list[str]:
     return text.split()
 
 
+def _as_bytes(text: str) -> str:
+    """The text's UTF-8 bytes, each as the character that byte-level tokenizers write for it."""
+    return text.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS)
+
+
 class Pieces:
     """What a tokenizer's normalizer and pre-tokenizer make of a word.
 
@@ -35,19 +45,21 @@ class Pieces:
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         if self._cut("a b") != ["a", "b"]:
             raise ValueError("the tokenizer keeps white space, so its words depend on each other")
-        # If letters only lose their case and part from punctuation, plain words need no call to the library.
-        self.plain = self._cut("aBYz.,") == ["abyz", ".,"]
+        # If letters only lose their case, part from punctuation and stand for their bytes, plain words need no
+        # call to the library for this.
+        self.plain = self._cut("aBÉz.,") == [_as_bytes("abéz"), ".,"]
 
     def _cut(self, word: str) -> list[str]:
         return [piece for piece, _ in self.split(self.normalize(word))]
 
     def of(self, word: str, piece: Callable[[str], object], special: Callable[[int], object]) -> Iterable:
         """``piece`` of each piece and ``special`` of the id of each special string in ``word``, in order."""
-        if self.plain and word.isascii():
-            letters = word.rstrip(".,")
-            if letters.isalpha():
-                rest = word[len(letters) :]
-                return [piece(letters.lower()), piece(rest)] if rest else [piece(letters.lower())]
+        letters = word.rstrip(".,")
+        if self.plain and letters.isalpha() and max(letters) < LATIN_END:
+            lower = unicodedata.normalize("NFC", letters).lower()
+            if lower.isalpha():  # one letter becomes a letter and a mark
+                first = piece(lower if lower.isascii() else _as_bytes(lower))
+                return [first, piece(word[len(letters) :])] if len(letters) < len(word) else [first]
         found, start = [], 0
         for match in self.special_pattern.finditer(word):
             found += map(piece, self._cut(word[start : match.start()]))
