@@ -8,7 +8,7 @@ cell is the one with the greatest timestamp, so a scan is one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -125,3 +125,25 @@ def parse_mapping(spec: str, columns: list[str]) -> list[tuple[str, str | None,
             fam, qual = entry.split(":", 1)
             out.append((name, fam, qual))
     return out
+
+
+def cells_history(cells: DataFrame, mapping: list[tuple[str, str | None, str | None]]) -> DataFrame:
+    """Every state a row key had through a column mapping (see :func:`cells_to_table`), with its period.
+
+    A period starts at ``valid_from``, the timestamp of a mapped cell, and ends at
+    ``valid_to``, the next one, or is open (NULL). Each column holds the cell's latest
+    value by then; a NULL that was written counts as a value.
+    """
+    key_name = next(name for name, family, _ in mapping if family is None)
+    columns = {name: (F.col("family") == fam) & (F.col("qualifier") == qual) for name, fam, qual in mapping if fam is not None}
+    mapped = F.lit(False)
+    for hit in columns.values():
+        mapped = mapped | hit
+    written = cells.where(mapped).groupBy("row_key", "ts").agg(
+        *[F.max(F.when(hit, F.struct("value"))).alias(name) for name, hit in columns.items()]
+    )
+    in_order = Window.partitionBy("row_key").orderBy("ts")
+    return written.select(
+        F.col("row_key").alias(key_name), F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to"),
+        *[F.last(name, ignorenulls=True).over(in_order)["value"].alias(name) for name in columns],
+    )

@@ -1,8 +1,7 @@
 """Relational building blocks shared by the jobs.
 
-The helpers here keep joins against small dimension tables free of shuffles
-only when the dimension is proven small at run time, and otherwise fall back
-to a shuffle join that adaptive execution can split when one key is hot.
+Joins carry no broadcast hints: Spark broadcasts a side whose size in bytes is
+known to be small, before or during the run, and splits hot keys of the others.
 """
 
 from __future__ import annotations
@@ -13,18 +12,6 @@ from pyspark.sql import functions as F
 from stowage.functions.hashing import in_bucket_sample, key_hash
 from stowage.session import shared_dir
 
-# Broadcasting ships the whole side to every executor; this bounds it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when a bounded count proves it has at most ``max_rows`` rows.
-
-    The count stops early: it only reads ``max_rows + 1`` rows.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df) if small else df), small
-
 
 def totals_by(df: DataFrame, keys: list[str], sums: dict[str, str]) -> DataFrame:
     """Sum several columns per key; a sum over only NULLs is NULL."""
@@ -46,20 +33,15 @@ def union_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.union(aligned)
 
 
-def bucket_sample(df: DataFrame, key: str, x: int, y: int, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bucket_sample(df: DataFrame, key: str, x: int, y: int) -> DataFrame:
     """Repeatable sample of whole keys: bucket ``x`` out of ``y`` under :func:`key_hash`.
 
-    The hash folds each key's bytes with array functions, which is costly per
-    row. When a bounded count proves the distinct keys few, they are
-    checkpointed (so the optimizer cannot push the hash filter back below the
-    distinct), each is hashed once, and the chosen keys are semi-joined back
-    through a broadcast, null-safe so that a NULL key (hash 0) is kept when
-    its bucket is chosen. Otherwise the hash runs on every row.
+    The hash folds each key's bytes with array functions, which is costly per row, so
+    the distinct keys are hashed once and the chosen ones joined back, null-safe so
+    that a NULL key (hash 0) is kept when its bucket is chosen. The keys are
+    checkpointed, or the optimizer would hash every row after all.
     """
-    distinct_keys = df.select(key).distinct()
-    if distinct_keys.limit(max_keys + 1).count() > max_keys:
-        return df.where(in_bucket_sample(key_hash(key), x, y))
     shared_dir(df.sparkSession)
-    keys = distinct_keys.checkpoint()
+    keys = df.select(key).distinct().checkpoint()
     chosen = keys.where(in_bucket_sample(key_hash(key), x, y)).withColumnRenamed(key, "_sample_key")
-    return df.join(F.broadcast(chosen), df[key].eqNullSafe(chosen["_sample_key"]), "left_semi")
+    return df.join(chosen, df[key].eqNullSafe(chosen["_sample_key"]), "left_semi")

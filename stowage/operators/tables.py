@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stowage.session import work_dir
 
 PARTITION_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+FILES_APART = 8
 SPARE_FOLDER = "__spare"
 
 
@@ -124,15 +125,25 @@ def _overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(PARTITION_OVERWRITE_MODE, previous)
 
 
-def overwrite_partitions(spark: SparkSession, table: str, df: DataFrame, partition_cols: list[str]) -> None:
+def overwrite_partitions(
+    spark: SparkSession, table: str, df: DataFrame, partition_cols: list[str], apart: str | None = None
+) -> None:
     """Replace only the partitions of ``table`` that receive rows.
 
     ``insertInto`` ignores the writer option, so the session setting is
     switched to dynamic for the write and restored after it. The rows are
     rebalanced on the partition columns first: adaptive execution keeps
     each partition in few files and splits a partition that is too large.
+    With ``apart``, each partition gets several files instead, and a value of that
+    column is in one of them only, so that an index on it leaves out most files.
     """
-    balanced = _by_name(spark, table, df).hint("rebalance", *partition_cols)
+    balanced = _by_name(spark, table, df)
+    if apart:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        balanced = balanced.repartition(tasks, *partition_cols, F.pmod(F.hash(apart), F.lit(FILES_APART)))
+        balanced = balanced.sortWithinPartitions(*partition_cols, apart)
+    else:
+        balanced = balanced.hint("rebalance", *partition_cols)
     with _overwrite_mode(spark, "dynamic"):
         balanced.write.insertInto(table, overwrite=True)
 

@@ -2,16 +2,16 @@
 
 The period filter runs on both inputs before the join, so only the period's
 rows are shuffled; the client list is joined to the calls first as a key-only
-relation, broadcast when proven small, so calls of other clients aren't shuffled.
+relation, so calls of other clients aren't shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.functions.text import reformat_date, strip, tokenize, valid_iso_month
-from stowage.operators.relational import broadcast_if_small, union_by_position
+from stowage.functions.text import read_date, reformat_date, strip, tokenize, valid_iso_month
+from stowage.operators.relational import union_by_position
 from stowage.operators.sinks import NULL_STRING_TOKEN, write_delimited
 from stowage.sources.delimited import read_delimited_lines
 from stowage.session import read_table, register_parquet_table, scratch_database, table_path, work_dir
@@ -62,8 +62,7 @@ def call_report(
         strip("call_topic_description").alias("call_topic_description"),
         strip("call_subtopic_description").alias("call_subtopic_description"),
     )
-    client_ids, _ = broadcast_if_small(clients.select("clnt_id"))
-    listed = in_period_calls.join(client_ids, "clnt_id")
+    listed = in_period_calls.join(clients.select("clnt_id"), "clnt_id")
     return listed.join(in_period_topics, ["clnt_id", "call_id"]).select(*REPORT_COLUMNS).orderBy(*REPORT_ORDER)
 
 
@@ -129,7 +128,7 @@ GROUP BY m.clnt_id, m.month
 
 def client_call_volume(calls: DataFrame, clients: DataFrame) -> DataFrame:
     """Distinct calls per listed client and month; repeated client rows do not multiply."""
-    listed, _ = broadcast_if_small(clients.select("clnt_id").distinct())
+    listed = clients.select("clnt_id").distinct()
     dated = calls.select("clnt_id", "call_id", valid_iso_month("call_date").alias("month")).where(
         F.col("month").isNotNull()
     )
@@ -206,3 +205,44 @@ def topic_word_counts(topics: DataFrame) -> DataFrame:
 
 def topic_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_word_counts(read_table(spark, data_dir, "call_topics"))
+
+
+REPEAT_CONTACTS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, clnt_id,
+                  regexp_replace(call_date, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS day,
+                  regexp_replace(call_beg_tm, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS start FROM calls),
+t AS (SELECT DISTINCT call_id, regexp_replace(call_topic_description, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS topic
+      FROM call_topics),
+k AS (SELECT t.topic, c.*, strptime(day, '%Y-%m-%d')::DATE AS d FROM c JOIN t USING (call_id)
+      WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(day, '%Y-%m-%d') IS NOT NULL)
+SELECT topic, substr(day, 1, 7) AS month, count(*)::BIGINT AS contacts,
+       count(*) FILTER (EXISTS (SELECT 1 FROM k e WHERE e.clnt_id = k.clnt_id AND e.topic = k.topic
+                                AND (e.d, e.start) < (k.d, k.start) AND k.d - e.d <= 7))::BIGINT AS repeats
+FROM k GROUP BY 1, 2
+"""
+
+
+def repeat_contacts(calls: DataFrame, topics: DataFrame, days: int = 7) -> DataFrame:
+    """Contacts per topic and month, and how many came within ``days`` days of the client's last one on that topic.
+
+    A contact is a call and one of its topics. Contacts of a client that began at the
+    same time are counted together, so the one before in time order decides for all.
+    """
+    dated = calls.select(
+        "call_id", "clnt_id", valid_iso_month("call_date").alias("month"),
+        read_date(strip("call_date"), "yyyy-MM-dd").alias("day"), strip("call_beg_tm").alias("start"),
+    ).where(F.col("month").isNotNull()).distinct()
+    known = topics.select("call_id", strip("call_topic_description").alias("topic")).distinct()
+    contacts = dated.join(known, "call_id").groupBy("clnt_id", "topic", "month", "day", "start").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    before = F.lag("day").over(Window.partitionBy("clnt_id", "topic").orderBy("day", "start"))
+    repeated = F.when(F.date_diff("day", before) <= days, F.col("n")).otherwise(0)
+    return (
+        contacts.withColumn("repeated", repeated).groupBy("topic", "month")
+        .agg(F.sum("n").alias("contacts"), F.sum("repeated").alias("repeats"))
+    )
+
+
+def repeat_contacts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_contacts(read_table(spark, data_dir, "calls"), read_table(spark, data_dir, "call_topics"))

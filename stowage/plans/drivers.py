@@ -2,8 +2,7 @@
 
 One driver holds about a tenth of the timesheet and event rows. Every
 aggregate therefore runs before any join (partial aggregation absorbs the hot
-driver), and joins against the driver list broadcast it only after a bounded
-count proves it small.
+driver), and Spark broadcasts the driver list while it is small.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.relational import broadcast_if_small, totals_by
+from stowage.operators.relational import totals_by
 from stowage.session import read_table
 
 NORMAL_EVENT = "Normal"
@@ -153,7 +152,7 @@ def events_with_drivers(events: DataFrame, drivers: DataFrame) -> DataFrame:
     The driver list is broadcast when proven small, so the hot driver's
     events never meet in one reduce task.
     """
-    dim, _ = broadcast_if_small(drivers.select("driverid", "name", "certified"))
+    dim = drivers.select("driverid", "name", "certified")
     e, d = events.alias("e"), dim.alias("d")
     return e.join(d, F.col("e.driverid") == F.col("d.driverid")).select(
         F.col("e.driverid").alias("event_driverid"),
@@ -189,8 +188,7 @@ def drivers_left_timesheet(drivers: DataFrame, timesheet: DataFrame) -> DataFram
     """
     left = drivers.select("driverid", "name")
     right = timesheet.select("driverid", "week", "hours_logged", "miles_logged")
-    dim, _ = broadcast_if_small(left)
-    matched = right.join(dim, "driverid").select("driverid", "name", "week", "hours_logged", "miles_logged")
+    matched = right.join(left, "driverid").select("driverid", "name", "week", "hours_logged", "miles_logged")
     ids = right.select("driverid").where(F.col("driverid").isNotNull()).distinct()
     unmatched = left.join(ids, "driverid", "left_anti").select(
         "driverid",

@@ -54,13 +54,14 @@ def create_partitioned_target(spark: SparkSession, table: str) -> str:
     return create_table(spark, table, TARGET_SCHEMA, partitioned_by=PARTITION_COLUMNS)
 
 
-def load_partitioned(spark: SparkSession, staging: DataFrame, table: str) -> DataFrame:
+def load_partitioned(spark: SparkSession, staging: DataFrame, table: str, indexed: str | None = None) -> DataFrame:
     """Move staged rows into the year/month partitioned target.
 
-    Partitions that receive rows are replaced whole; the others keep theirs.
+    Partitions that receive rows are replaced whole; the others keep theirs. Values of
+    an ``indexed`` column are kept apart in files, for lookups through an index.
     """
     create_partitioned_target(spark, table)
-    overwrite_partitions(spark, table, staging, PARTITION_COLUMNS)
+    overwrite_partitions(spark, table, staging, PARTITION_COLUMNS, indexed)
     return spark.table(table)
 
 

@@ -322,3 +322,49 @@ bfs(airport, legs) AS (
   SELECT e.dst, b.legs + 1 FROM bfs b JOIN edges e ON e.src = b.airport WHERE b.legs < 64)
 SELECT airport, min(legs)::INTEGER AS legs FROM bfs GROUP BY airport
 """
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH f AS (SELECT *, crsdeptime // 100 * 60 + crsdeptime % 100 AS dep, crsarrtime // 100 * 60 + crsarrtime % 100 AS arr FROM flights)
+SELECT a.dest AS airport, a.year, a.month, count(*)::BIGINT AS connections,
+       count(*) FILTER (a.arr + a.arrdelay > b.dep + b.depdelay)::BIGINT AS missed
+FROM f a JOIN f b ON a.dest = b.origin AND a.year = b.year AND a.month = b.month AND a.dayofmonth = b.dayofmonth
+WHERE a.crsarrtime > a.crsdeptime AND a.arrdelay IS NOT NULL AND b.depdelay IS NOT NULL AND b.dep - a.arr BETWEEN 45 AND 180
+GROUP BY 1, 2, 3
+"""
+
+
+def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Same-day connections per airport and month, and those missed by delays.
+
+    Flights of one airport and day are summed by scheduled and actual minute first, and
+    arrivals meet only departures in the hours they can connect to, so a busy hub makes
+    pairs of minutes, not of flights.
+    """
+    def minute(c):
+        return F.floor(F.col(c) / 100) * 60 + F.col(c) % 100
+
+    day = ["year", "month", "dayofmonth"]
+    arrivals = (
+        flights.where((F.col("crsarrtime") > F.col("crsdeptime")) & F.col("arrdelay").isNotNull())
+        .groupBy(*day, F.col("dest").alias("airport"), minute("crsarrtime").alias("due"), (minute("crsarrtime") + F.col("arrdelay")).alias("came"))
+        .agg(F.count(F.lit(1)).alias("arriving"))
+        .withColumn("hour", F.explode(F.sequence(F.floor((F.col("due") + shortest) / 60), F.floor((F.col("due") + longest) / 60))))
+    )
+    departures = (
+        flights.where(F.col("depdelay").isNotNull())
+        .groupBy(*day, F.col("origin").alias("airport"), minute("crsdeptime").alias("planned"), (minute("crsdeptime") + F.col("depdelay")).alias("left"))
+        .agg(F.count(F.lit(1)).alias("leaving"))
+        .withColumn("hour", F.floor(F.col("planned") / 60))
+    )
+    pairs = F.col("arriving") * F.col("leaving")
+    return (
+        arrivals.join(departures, [*day, "airport", "hour"])
+        .where((F.col("planned") - F.col("due")).between(shortest, longest))
+        .groupBy("airport", "year", "month")
+        .agg(F.sum(pairs).alias("connections"), F.sum(F.when(F.col("came") > F.col("left"), pairs).otherwise(0)).alias("missed"))
+    )
+
+
+def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missed_connections(read_table(spark, data_dir, "flights"))

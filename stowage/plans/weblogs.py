@@ -8,11 +8,12 @@ Per-address counts rely on partial aggregation to absorb that address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.text import regex_group_array
 from stowage.operators.sinks import write_delimited
+from stowage.operators.tables import create_table, overwrite_partitions
 from stowage.sources.access_log import (
     COMBINED,
     PARSED_COLUMNS,
@@ -32,46 +33,39 @@ def _web_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_log")
 
 
-def first_arrivals(log: DataFrame) -> DataFrame:
-    """Each event id once: its earliest arrival (ties broken by the line text).
+def request_events(log: DataFrame, *fields: str) -> DataFrame:
+    """The named fields of each event id once, as in its earliest arrival; events that don't parse are left out.
 
-    One aggregation on ``event_id``; partial aggregation drops most replays
-    before the shuffle.
+    Lines are parsed before replays are dropped, so only these fields are shuffled.
+    Arrivals at the same instant are told apart by the fields.
     """
-    first = F.min(F.struct("received_at", "line")).alias("first")
-    return log.groupBy("event_id").agg(first).select("event_id", "first.received_at", "first.line")
-
-
-def parsed_events(log: DataFrame, distinct_events: bool = False) -> DataFrame:
-    """Lines that parse, with their event id; optionally each event id once."""
-    if distinct_events:
-        log = first_arrivals(log)
-    p = with_parsed_log(log.select("event_id", "line")).where(F.col("p").isNotNull())
-    return p.select("event_id", *[F.col("p")[c].alias(c) for c in PARSED_COLUMNS])
+    parsed = with_parsed_log(log.select("event_id", "received_at", "line"))
+    wanted = F.when(F.col("p").isNotNull(), F.struct(*[F.col("p")[c].alias(c) for c in fields]))
+    first = parsed.groupBy("event_id").agg(F.min(F.struct("received_at", wanted.alias("p"))).alias("first"))
+    return first.where(F.col("first.p").isNotNull()).select("event_id", "first.p.*")
 
 
 # --- parse with rejects ------------------------------------------------------------------
 
-_G = r'([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]+)\] "([^ ]+) (.+?) ([^ ]+)" ([^ ]+) ([^ ]+)( "([^"]*)" "([^"]*)")?'
-_TAIL = r'(?:[^ ]+) (?:[^ ]+) (?:[^ ]+) \[(?:[^\]]+)\] "(?:[^ ]+) (?:.+?) (?:[^ ]+)" (?:[^ ]+) (?:[^ ]+) "([^"]*)" "([^"]*)"'
-_S = r"[^\t\n\f\r ]"
-_LOG_RE = _G.replace("[^ ]", _S)
-_TAIL_RE = _TAIL.replace("[^ ]", _S)
+# The access-log patterns as DuckDB reads them, for the reference SQL of the jobs.
+LOG_LINE = r'(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (.+?) (\S+)" (\S+) (\S+)( "([^"]*)" "([^"]*)")?'
+LOG_LINE_START = r'(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) (\S+)" (\S+) (\S+)'
+REFERER_AND_AGENT = r'\S+ \S+ \S+ \[[^\]]+\] "\S+ .+? \S+" \S+ \S+ "([^"]*)" "([^"]*)"'
 
 PARSE_ACCESS_LOG_SQL = f"""
 SELECT event_id,
-  regexp_extract(line, '^{_LOG_RE}$', 1) AS addr,
-  regexp_extract(line, '^{_LOG_RE}$', 2) AS logname,
-  regexp_extract(line, '^{_LOG_RE}$', 3) AS "user",
-  regexp_extract(line, '^{_LOG_RE}$', 4) AS time,
-  regexp_extract(line, '^{_LOG_RE}$', 5) AS method,
-  regexp_extract(line, '^{_LOG_RE}$', 6) AS uri,
-  regexp_extract(line, '^{_LOG_RE}$', 7) AS proto,
-  TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 8) AS INTEGER) AS status,
-  TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 9) AS INTEGER) AS bytes,
-  CASE WHEN regexp_full_match(line, '{_TAIL_RE}') THEN regexp_extract(line, '^{_TAIL_RE}$', 1) END AS referer,
-  CASE WHEN regexp_full_match(line, '{_TAIL_RE}') THEN regexp_extract(line, '^{_TAIL_RE}$', 2) END AS agent
-FROM web_log WHERE regexp_full_match(line, '{_LOG_RE}')
+  regexp_extract(line, '^{LOG_LINE}$', 1) AS addr,
+  regexp_extract(line, '^{LOG_LINE}$', 2) AS logname,
+  regexp_extract(line, '^{LOG_LINE}$', 3) AS "user",
+  regexp_extract(line, '^{LOG_LINE}$', 4) AS time,
+  regexp_extract(line, '^{LOG_LINE}$', 5) AS method,
+  regexp_extract(line, '^{LOG_LINE}$', 6) AS uri,
+  regexp_extract(line, '^{LOG_LINE}$', 7) AS proto,
+  TRY_CAST(regexp_extract(line, '^{LOG_LINE}$', 8) AS INTEGER) AS status,
+  TRY_CAST(regexp_extract(line, '^{LOG_LINE}$', 9) AS INTEGER) AS bytes,
+  CASE WHEN regexp_full_match(line, '{REFERER_AND_AGENT}') THEN regexp_extract(line, '^{REFERER_AND_AGENT}$', 1) END AS referer,
+  CASE WHEN regexp_full_match(line, '{REFERER_AND_AGENT}') THEN regexp_extract(line, '^{REFERER_AND_AGENT}$', 2) END AS agent
+FROM web_log WHERE regexp_full_match(line, '{LOG_LINE}')
 """
 
 
@@ -114,10 +108,10 @@ def log_rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- counts ------------------------------------------------------------------------------
 
 LOG_HITS_BY_ADDRESS_SQL = f"""
-SELECT regexp_extract(line, '^{_LOG_RE[:_LOG_RE.index('( "')]}', 1) AS addr, count(*)::BIGINT AS hits
-FROM web_log WHERE regexp_matches(line, '^{_LOG_RE[:_LOG_RE.index('( "')]}')
+SELECT regexp_extract(line, '^{LOG_LINE_START}', 1) AS addr, count(*)::BIGINT AS hits
+FROM web_log WHERE regexp_matches(line, '^{LOG_LINE_START}')
 GROUP BY 1
-""".replace("(.+?)", f"({_S}+)")
+"""
 
 
 def log_hits_by_address(log: DataFrame) -> DataFrame:
@@ -147,15 +141,16 @@ def top_referrers(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 LOG_TOP_REFERRERS_SQL = f"""
-SELECT regexp_extract(line, '^{_TAIL_RE}$', 1) AS referer, count(*)::BIGINT AS hits
-FROM web_log WHERE regexp_full_match(line, '{_TAIL_RE}')
+SELECT regexp_extract(line, '^{REFERER_AND_AGENT}$', 1) AS referer, count(*)::BIGINT AS hits
+FROM web_log WHERE regexp_full_match(line, '{REFERER_AND_AGENT}')
 GROUP BY 1 ORDER BY hits DESC, referer LIMIT 10
 """
 
 
 def log_top_referrers_to(log: DataFrame, output_path: str, k: int = 10) -> DataFrame:
     """Write the top referrers as tab-separated text (replacing earlier output) and return them."""
-    top = top_referrers(log, k).persist()
+    counts = top_referrers(log, k)
+    top = log.sparkSession.createDataFrame(counts.collect(), counts.schema)  # k rows
     write_delimited(top, output_path, "\t", files=1)
     return top
 
@@ -196,23 +191,23 @@ def log_distinct_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- time-based ----------------------------------------------------------------------------------
 
-_TIME_SQL = f"strptime(regexp_extract(line, '^{_LOG_RE}$', 4), '%d/%b/%Y:%H:%M:%S %z')"
+_TIME_SQL = f"strptime(regexp_extract(line, '^{LOG_LINE}$', 4), '%d/%b/%Y:%H:%M:%S %z')"
 
 LOG_STATUS_BY_HOUR_SQL = f"""
 WITH f AS (SELECT event_id, line FROM web_log
            QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, line) = 1),
-e AS (SELECT * FROM f WHERE regexp_full_match(line, '{_LOG_RE}'))
+e AS (SELECT * FROM f WHERE regexp_full_match(line, '{LOG_LINE}'))
 SELECT date_trunc('hour', timezone('UTC', {_TIME_SQL})) AS hour,
-       TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 8) AS INTEGER) AS status,
+       TRY_CAST(regexp_extract(line, '^{LOG_LINE}$', 8) AS INTEGER) AS status,
        count(*)::BIGINT AS requests,
-       coalesce(sum(TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 9) AS INTEGER)), 0)::BIGINT AS bytes
+       coalesce(sum(TRY_CAST(regexp_extract(line, '^{LOG_LINE}$', 9) AS INTEGER)), 0)::BIGINT AS bytes
 FROM e GROUP BY 1, 2
 """
 
 
 def log_status_by_hour(log: DataFrame) -> DataFrame:
     """Distinct request events and bytes per UTC hour of request time and status."""
-    events = parsed_events(log, distinct_events=True)
+    events = request_events(log, "time", "status", "bytes")
     return (
         events.select(utc_hour(request_instant("time")).alias("hour"), "status", "bytes")
         .groupBy("hour", "status")
@@ -230,17 +225,17 @@ def log_status_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_BYTES_BY_URI_SQL = f"""
 WITH f AS (SELECT event_id, line FROM web_log
            QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, line) = 1),
-e AS (SELECT * FROM f WHERE regexp_full_match(line, '{_LOG_RE}'))
-SELECT split_part(regexp_extract(line, '^{_LOG_RE}$', 6), '?', 1) AS path,
+e AS (SELECT * FROM f WHERE regexp_full_match(line, '{LOG_LINE}'))
+SELECT split_part(regexp_extract(line, '^{LOG_LINE}$', 6), '?', 1) AS path,
        count(*)::BIGINT AS requests,
-       coalesce(sum(TRY_CAST(regexp_extract(line, '^{_LOG_RE}$', 9) AS INTEGER)), 0)::BIGINT AS bytes
+       coalesce(sum(TRY_CAST(regexp_extract(line, '^{LOG_LINE}$', 9) AS INTEGER)), 0)::BIGINT AS bytes
 FROM e GROUP BY 1
 """
 
 
 def log_bytes_by_uri(log: DataFrame) -> DataFrame:
     """Distinct request events and bytes per request path (URI up to the first '?')."""
-    events = parsed_events(log, distinct_events=True)
+    events = request_events(log, "uri", "bytes")
     return (
         events.select(F.substring_index("uri", "?", 1).alias("path"), "bytes")
         .groupBy("path")
@@ -257,7 +252,7 @@ def log_bytes_by_uri_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOG_LATE_EVENTS_SQL = f"""
 WITH t AS (SELECT event_id, received_at, {_TIME_SQL} AS request_time FROM web_log
-           WHERE regexp_full_match(line, '{_LOG_RE}'))
+           WHERE regexp_full_match(line, '{LOG_LINE}'))
 SELECT event_id, request_time, received_at,
        ((epoch_us(received_at) - epoch_us(request_time)) // 1000000)::BIGINT AS lag_seconds
 FROM t WHERE epoch_us(received_at) - epoch_us(request_time) > 3600000000
@@ -293,3 +288,79 @@ def log_distinct_addresses_daily_approx(log: DataFrame, rsd: float = 0.01) -> Da
 
 def log_distinct_addresses_daily_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_distinct_addresses_daily_approx(_web_log(spark, data_dir))
+
+
+# --- visits ----------------------------------------------------------------------------------
+
+VISITOR_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT event_id, line FROM web_log WHERE regexp_full_match(line, '{LOG_LINE}')),
+t AS (SELECT regexp_extract(line, '^{LOG_LINE}$', 1) AS addr, {_TIME_SQL} AS moment,
+             regexp_extract(line, '^{LOG_LINE}$', 9) AS size FROM r),
+s AS (SELECT *, epoch(moment) - epoch(lag(moment) OVER (PARTITION BY addr ORDER BY moment)) > 1800 AS fresh FROM t),
+n AS (SELECT *, sum(CASE WHEN fresh THEN 1 ELSE 0 END) OVER (PARTITION BY addr ORDER BY moment) AS visit FROM s)
+SELECT addr, min(moment) AS started_at, max(moment) AS ended_at, count(*)::BIGINT AS requests,
+       coalesce(sum(CASE WHEN regexp_full_match(size, '[0-9]+') THEN size::BIGINT END), 0)::BIGINT AS bytes
+FROM n GROUP BY addr, visit
+"""
+
+
+def timed_requests(log: DataFrame) -> DataFrame:
+    """Lines that parse and have a valid time, with the raw fields in ``g`` and the time as ``at``."""
+    parsed = with_parsed_log(log, typed=None, raw="g")
+    return parsed.withColumn("at", request_instant(F.col("g.time"))).where(F.col("at").isNotNull())
+
+
+def visitor_sessions(log: DataFrame, silence: int = 1800) -> DataFrame:
+    """Requests of each client address grouped into visits parted by more than ``silence`` seconds.
+
+    Requests in one slot of that length always belong together, so they are summed
+    first. An address then has at most a row for each slot, however busy it is, when
+    its visits are put together in time order.
+    """
+    size = F.when(F.col("g.bytes").rlike(r"\A[0-9]+\z"), F.col("g.bytes").try_cast("long"))
+    requests = timed_requests(log.select("event_id", "line")).select(
+        "event_id", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"),
+        F.col("g.addr").alias("addr"), F.unix_seconds("at").alias("at"), size.alias("size"),
+    ).distinct()
+    slots = requests.groupBy("addr", F.floor(F.col("at") / silence).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")
+    )
+    in_order = Window.partitionBy("addr").orderBy("slot")
+    fresh = F.when(F.col("first") - F.lag("last").over(in_order) > silence, 1).otherwise(0)
+    return (
+        slots.withColumn("fresh", fresh).withColumn("visit", F.sum("fresh").over(in_order))
+        .groupBy("addr", "visit")
+        .agg(F.timestamp_seconds(F.min("first")).alias("started_at"), F.timestamp_seconds(F.max("last")).alias("ended_at"),
+             F.sum("n").alias("requests"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))
+        .drop("visit")
+    )
+
+
+def visitor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_sessions(_web_log(spark, data_dir))
+
+
+# --- archive ---------------------------------------------------------------------------------
+
+ARCHIVE_SCHEMA = "event_id long, line string, first_received timestamp, request_day date"
+
+
+def add_to_archive(spark: SparkSession, table: str, delivery: DataFrame) -> None:
+    """Add a delivery's requests to an archive partitioned by the UTC day of the request.
+
+    A request is an event id with its line and is kept once, with its earliest
+    arrival. Only the days that the delivery touches are read and rewritten, so late
+    arrivals join their day, and loading a delivery again changes nothing.
+    """
+    create_table(spark, table, ARCHIVE_SCHEMA, partitioned_by=["request_day"])
+    new = timed_requests(delivery.select("event_id", "received_at", "line")).select(
+        "event_id", "line", F.col("received_at").alias("first_received"), utc_date(F.col("at")).alias("request_day")
+    )
+    days = new.select("request_day").distinct()
+    merged = (
+        spark.table(table).join(days, "request_day", "left_semi").select(*new.columns).union(new)
+        .groupBy("request_day", "event_id", "line").agg(F.min("first_received").alias("first_received"))
+    )
+    staged = work_dir(spark, "archive_days")  # the days read are about to be replaced
+    merged.write.parquet(staged)
+    overwrite_partitions(spark, table, spark.read.schema(merged.schema).parquet(staged), ["request_day"])

@@ -9,13 +9,17 @@ duplicates only within that event-time horizon.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowage.sources.access_log import request_prefix_address, with_parsed_log
+from stowage.sources.access_log import PARSED_COLUMNS, request_prefix_address, with_parsed_log
 from stowage.streaming.feeds import WEB_LOG_SCHEMA, await_all, land, read_feed
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Index fields: exact terms for these...
 EXACT_FIELDS = ["addr", "method", "status"]
 # ...and lower-cased words (maximal runs of Unicode letters and digits) for these.
@@ -30,6 +34,17 @@ def distinct_events(stream: DataFrame, dedupe_horizon: str | None = None) -> Dat
     return stream.dropDuplicates(["event_id"])
 
 
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, beyond the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def with_parsed(stream: DataFrame) -> DataFrame:
     """Adds ``p`` (typed fields) and ``g`` (the same fields as written)."""
     return with_parsed_log(stream, typed="p", raw="g")
@@ -57,9 +72,14 @@ def routed_events(stream: DataFrame, dedupe_horizon: str | None = None) -> DataF
     )
 
 
-def route_stream(spark: SparkSession, feed: str, target: str, checkpoint: str) -> DataFrame:
+def route_stream(
+    spark: SparkSession, feed: str, target: str, checkpoint: str, dedupe_horizon: str | None = None
+) -> DataFrame:
     """Write each route to its own folder (``route=<name>``) and return all routed events."""
-    await_all(land(routed_events(read_feed(spark, feed, WEB_LOG_SCHEMA)), target, checkpoint, partition_by=["route"]))
+    events = routed_events(read_feed(spark, feed, WEB_LOG_SCHEMA), dedupe_horizon)
+    with state_on_disk(spark):
+        query = land(events, target, checkpoint, partition_by=["route"])
+    await_all(query)
     return spark.read.parquet(target).select("event_id", "route", "addr", "status", "uri")
 
 
@@ -89,11 +109,8 @@ def postings_of(parsed: DataFrame) -> DataFrame:
     return parsed.select("event_id", F.inline(postings_array(F.col("g")))).select("field", "term", "event_id")
 
 
-PARSED_FIELDS = ["addr", "logname", "user", "time", "method", "uri", "proto", "status", "bytes", "referer", "agent"]
-
-
 def parsed_columns(parsed: DataFrame) -> DataFrame:
-    return parsed.select("event_id", "received_at", *[F.col(f"p.{c}").alias(c) for c in PARSED_FIELDS])
+    return parsed.select("event_id", "received_at", *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS])
 
 
 def index_stream(
@@ -109,8 +126,8 @@ def index_stream(
       outcome (``outcome=events`` with typed fields and postings,
       ``outcome=rejects`` with the unparsable line); this is the only query
       that keeps deduplication state.
-    - ``postings``: (field, term, event_id), read as a stream from the
-      committed ``parsed`` output, so lines are parsed once.
+    - ``postings``: (field, term, event_id), a folder for each field, read as a
+      stream from the committed ``parsed`` output, so lines are parsed once.
 
     Each query has its own checkpoint under ``out``; read the results with
     :func:`index_tables`.
@@ -124,16 +141,19 @@ def index_stream(
         "event_id",
         "received_at",
         F.when(~ok, F.col("line")).alias("line"),
-        *[F.col(f"p.{c}").alias(c) for c in PARSED_FIELDS],
+        *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS],
         F.when(ok, postings_array(F.col("g"))).alias("postings"),
     )
-    await_all(
-        land(read_feed(spark, feed, WEB_LOG_SCHEMA), paths["raw"], ck["raw"]),
-        land(rows, paths["parsed"], ck["parsed"], partition_by=["outcome"]),
-    )
+    with state_on_disk(spark):
+        queries = [
+            land(read_feed(spark, feed, WEB_LOG_SCHEMA), paths["raw"], ck["raw"]),
+            land(rows, paths["parsed"], ck["parsed"], partition_by=["outcome"]),
+        ]
+    await_all(*queries)
     committed = read_feed(spark, paths["parsed"], _ddl(rows))
     postings = committed.where(F.col("outcome") == "events").select("event_id", F.inline("postings"))
-    await_all(land(postings.select("field", "term", "event_id"), paths["postings"], ck["postings"]))
+    postings = postings.select("field", "term", "event_id")
+    await_all(land(postings, paths["postings"], ck["postings"], partition_by=["field"]))
     return paths
 
 
@@ -146,9 +166,9 @@ def index_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
     parsed = spark.read.parquet(paths["parsed"])
     return {
         "raw": spark.read.parquet(paths["raw"]),
-        "events": parsed.where(F.col("outcome") == "events").select("event_id", "received_at", *PARSED_FIELDS),
+        "events": parsed.where(F.col("outcome") == "events").select("event_id", "received_at", *PARSED_COLUMNS),
         "rejects": parsed.where(F.col("outcome") == "rejects").select("event_id", "received_at", "line"),
-        "postings": spark.read.parquet(paths["postings"]),
+        "postings": spark.read.parquet(paths["postings"]).select("field", "term", "event_id"),
     }
 
 
@@ -159,8 +179,8 @@ def normalise_term(field: str, term: str) -> str:
 def search(postings: DataFrame, events: DataFrame, terms: list[tuple[str, str]]) -> DataFrame:
     """Events whose postings hold every given (field, term); no ranking.
 
-    The wanted pairs become one filter that Parquet can push down; events
-    matching all of them are kept by a semi join.
+    Only the folders of the wanted fields are read, with the terms as a filter that
+    Parquet can push down; events matching all pairs are kept by a semi join.
     """
     wanted = sorted({(f, normalise_term(f, t)) for f, t in terms})
     if not wanted:
@@ -188,20 +208,34 @@ def address_hits(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFr
 
 
 def keep_current_counts(counts: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Rewrite the complete table of counts at ``target`` after every micro-batch."""
+    """Add the counts that a micro-batch changed to ``target``; read them with :func:`current_counts`.
+
+    Each micro-batch has a folder of its own, so readers always find whole counts and
+    a batch repeated after a restart replaces only itself.
+    """
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def hits_by_address_stream(spark: SparkSession, feed: str, target: str, checkpoint: str) -> DataFrame:
-    await_all(keep_current_counts(address_hits(read_feed(spark, feed, WEB_LOG_SCHEMA)), target, checkpoint))
-    return spark.read.parquet(target)
+def current_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The latest count of each address; counts only grow."""
+    return spark.read.parquet(target).groupBy("addr").agg(F.max("hits").alias("hits"))
+
+
+def hits_by_address_stream(
+    spark: SparkSession, feed: str, target: str, checkpoint: str, dedupe_horizon: str | None = None
+) -> DataFrame:
+    counts = address_hits(read_feed(spark, feed, WEB_LOG_SCHEMA), dedupe_horizon)
+    with state_on_disk(spark):
+        query = keep_current_counts(counts, target, checkpoint)
+    await_all(query)
+    return current_counts(spark, target)

@@ -1,6 +1,6 @@
 
-from stowage.plans.weblogs import distinct_field, first_arrivals, log_hits_by_address, parsed_events, top_referrers
-from stowage.sources.access_log import rejected_lines
+from stowage.plans.weblogs import distinct_field, log_hits_by_address, request_events, top_referrers
+from stowage.sources.access_log import parse_access_log, rejected_lines
 
 # Made-up log lines: a common line with no size, a combined line, a URI with
 # spaces, an IPv6 address with a zone, a truncated line and junk.
@@ -21,7 +21,7 @@ def log_df(spark, rows=LINES):
 
 
 def test_parse_fields(spark):
-    got = {r["event_id"]: r for r in parsed_events(log_df(spark)).collect()}
+    got = {r["event_id"]: r for r in parse_access_log(log_df(spark)).collect()}
     assert set(got) == {1, 2, 3, 4}
     assert got[1]["bytes"] is None and got[1]["status"] == 304 and got[1]["referer"] is None
     assert got[2]["referer"] == "https://example.org/" and got[2]["agent"] == "probe/1.0 (test)"
@@ -50,12 +50,14 @@ def test_first_arrival_and_top_k(spark):
     import datetime as dt
 
     t = dt.datetime(2024, 2, 3, 10)
+    line = 'h - - [03/Feb/2024:08:15:02 +0100] "GET {} HTTP/1.1" 200 1'
     rows = spark.createDataFrame(
-        [(1, t + dt.timedelta(hours=5), "late"), (1, t, "early"), (2, t, "only")],
+        [(1, t + dt.timedelta(hours=5), line.format("late")), (1, t, line.format("early")), (2, t, line.format("only")),
+         (3, t, "junk"), (3, t + dt.timedelta(hours=1), line.format("after junk"))],
         "event_id long, received_at timestamp, line string",
     )
-    got = {r["event_id"]: r["line"] for r in first_arrivals(rows).collect()}
-    assert got == {1: "early", 2: "only"}
+    got = {r["event_id"]: (r["uri"], r["bytes"]) for r in request_events(rows, "uri", "bytes").collect()}
+    assert got == {1: ("early", 1), 2: ("only", 1)}
     combined = [(i, f'h - - [03/Feb/2024:08:15:02 +0100] "GET / HTTP/1.1" 200 1 "{ref}" "a"') for i, ref in enumerate("aabbbc-")]
     top = top_referrers(log_df(spark, combined), k=2).collect()
     assert [(r["referer"], r["hits"]) for r in top] == [("b", 3), ("a", 2)]

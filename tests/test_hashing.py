@@ -38,11 +38,9 @@ def test_samples_partition_the_table(spark, keys, y):
     assert sorted(seen) == list(range(len(keys)))
 
 
-def test_sample_paths_agree_and_keep_null_keys(spark):
+def test_samples_keep_null_keys(spark):
     rows = [(i, k) for i, k in enumerate(["ORD", "ATL", None, "", "ÅB", "ORD", None, "JFK"] * 3)]
     df = spark.createDataFrame(rows, "id int, k string")
     for x in range(1, 4):
-        by_keys = sorted(r["id"] for r in bucket_sample(df, "k", x, 3).collect())
-        by_rows = sorted(r["id"] for r in bucket_sample(df, "k", x, 3, max_keys=1).collect())
         brute = sorted(i for i, k in rows if python_hash(k) % 3 == x - 1)
-        assert by_keys == by_rows == brute
+        assert sorted(r["id"] for r in bucket_sample(df, "k", x, 3).collect()) == brute

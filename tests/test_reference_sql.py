@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from stowage.plans import calls, drivers, flight_tables, flights, orders, schedule, trainers, weblogs
+from stowage.plans import calls, drivers, flight_tables, flights, orders, profile, schedule, trainers, weblogs
 
 CASES = [
     (flights.carrier_month_delays_job, flights.CARRIER_MONTH_DELAYS_SQL),
@@ -51,6 +51,10 @@ CASES = [
     (weblogs.log_top_referrers_job, weblogs.LOG_TOP_REFERRERS_SQL),
     (trainers.cells_scan_job, trainers.CELLS_SCAN_SQL),
     (trainers.cells_to_table_job, trainers.CELLS_TO_TABLE_SQL),
+    (flights.missed_connections_job, flights.MISSED_CONNECTIONS_SQL),
+    (calls.repeat_contacts_job, calls.REPEAT_CONTACTS_SQL),
+    (weblogs.visitor_sessions_job, weblogs.VISITOR_SESSIONS_SQL),
+    (trainers.trainer_history_job, trainers.TRAINER_HISTORY_SQL),
 ]
 
 
@@ -114,9 +118,24 @@ def test_approximate_statistics_within_bounds(spark, duck, small_dir):
     days = {r["day"].isoformat(): r["addresses"] for r in weblogs.log_distinct_addresses_daily_approx_job(spark, small_dir).collect()}
     exact = duck.execute(
         f"""SELECT CAST(timezone('UTC', {weblogs._TIME_SQL}) AS DATE)::VARCHAR AS day,
-                   count(DISTINCT regexp_extract(line, '^{weblogs._LOG_RE}$', 1)) AS n
-            FROM web_log WHERE regexp_full_match(line, '{weblogs._LOG_RE}') GROUP BY 1"""
+                   count(DISTINCT regexp_extract(line, '^{weblogs.LOG_LINE}$', 1)) AS n
+            FROM web_log WHERE regexp_full_match(line, '{weblogs.LOG_LINE}') GROUP BY 1"""
     ).fetchall()
     assert sorted(days) == sorted(d for d, _ in exact)
     for day, n in exact:
         assert abs(days[day] - n) <= 0.05 * n
+
+
+def test_column_profile(spark, small_dir, duck):
+    rows = {(r["table_name"], r["column_name"]): r for r in profile.warehouse_profile_job(spark, small_dir).collect()}
+    assert len({t for t, _ in rows}) == 12
+    for table, column in (("flights", "tailnum"), ("calls", "call_date"), ("calls", "assc_id"), ("web_log", "received_at")):
+        total, nulls, distinct = duck.execute(
+            f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
+        ).fetchone()
+        row = rows[table, column]
+        assert (row["row_count"], row["nulls"]) == (total, nulls)
+        assert abs(row["distinct_values"] - distinct) <= 0.05 * distinct
+    padded = "SELECT count(*) FROM calls WHERE regexp_matches(call_date, '^[\\x00-\\x20]|[\\x00-\\x20]$')"
+    assert rows["calls", "call_date"]["padded"] == duck.execute(padded).fetchone()[0]
+    assert rows["calls", "assc_id"]["padded"] is None

@@ -58,6 +58,16 @@ def test_index_lookup_reads_only_listed_files(spark, tmp_dir):
     assert tables.index_lookup(spark, t, idx, "n", 999).count() == 0
 
 
+def test_indexed_values_are_in_few_files(spark, tmp_dir):
+    db = new_db(spark, tmp_dir)
+    t = tables.create_table(spark, f"{db}.t", SCHEMA, partitioned_by=["y", "m"])
+    rows = [(f"r{i}", i % 31 + 1, 2020, i % 12 + 1) for i in range(3000)]
+    tables.overwrite_partitions(spark, t, spark.createDataFrame(rows, SCHEMA), ["y", "m"], apart="n")
+    index = spark.table(tables.build_value_index(spark, t, "n", f"{db}.idx"))
+    files = index.select("file_path").distinct().count()
+    assert index.where("value = 29").count() == 12 and files >= 24
+
+
 def test_external_table_drop_keeps_files(spark, tmp_dir):
     db = new_db(spark, tmp_dir)
     data = f"{tmp_dir}/csv"
