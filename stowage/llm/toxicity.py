@@ -59,7 +59,7 @@ def word_features(texts: Iterable[str | None], place: Kept, size: int) -> np.nda
     return found
 
 
-def fit_ordinal(features: np.ndarray, grades: np.ndarray, weight: np.ndarray, penalty: float = 1e-4) -> tuple:
+def fit_ordinal(features: np.ndarray, grades: np.ndarray, weight: np.ndarray, penalty: float = 3e-5) -> tuple:
     """Weights and thresholds of the most likely cumulative-link model, with a penalty on large weights."""
     levels = int(grades.max())
     above = grades[:, None] > np.arange(levels)
