@@ -28,7 +28,7 @@ from stowage.llm.groups import in_blocks, numbers, runs, saved, together
 from stowage.session import read_table
 
 POSITIONS = 40
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 BLOCK_SIGNATURES = 512
 BLOCK_SETS = 256
 

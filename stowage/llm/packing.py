@@ -25,6 +25,7 @@ from stowage.llm.words import Kept, pieces_of, read_definition, white_space_word
 from stowage.session import read_table
 
 LENGTH_STEP = 8
+WORDS_KEPT = 700_000
 RANKED_TOGETHER = 1_000_000
 
 
@@ -36,7 +37,7 @@ class WordIds:
         tokens = pieces.tokenizer.model.tokenize
         special = lambda number: number.to_bytes(4, "little")
         in_piece = Kept(lambda piece: b"".join([t.id.to_bytes(4, "little") for t in tokens(piece)]))
-        self.in_word = Kept(lambda word: b"".join(pieces.of(word, in_piece.__getitem__, special)))
+        self.in_word = Kept(lambda word: b"".join(pieces.of(word, in_piece.__getitem__, special)), WORDS_KEPT)
 
     def __call__(self, text: str) -> bytes:
         return b"".join(map(self.in_word.__getitem__, white_space_words(text)))

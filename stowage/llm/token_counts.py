@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from stowage.llm.words import Kept, pieces_of, read_definition, white_space_words
 from stowage.session import read_table
 
+WORDS_KEPT = 700_000
+
 
 class MergeCounter:
     """Counts the tokens of texts under the byte-pair tokenizer in ``definition`` (a JSON tokenizer file's text)."""
@@ -33,7 +35,7 @@ class MergeCounter:
         self.end = model.get("end_of_word_suffix") or ""
         self.pieces = pieces_of(definition)
         self.in_piece = Kept(self.merged_length)
-        self.in_word = Kept(lambda word: sum(self.pieces.of(word, self.in_piece.__getitem__, lambda _: 1)))
+        self.in_word = Kept(lambda word: sum(self.pieces.of(word, self.in_piece.__getitem__, lambda _: 1)), WORDS_KEPT)
 
     def __call__(self, text: str) -> int:
         return sum(map(self.in_word.__getitem__, white_space_words(text)))

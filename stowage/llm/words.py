@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
 
-KEPT = 2_000_000
+KEPT = 300_000
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 LATIN_END = "\u0250"
 # Bytes that are printable in Latin-1 stand for themselves, the others for the characters from U+0100 on.
@@ -69,14 +69,14 @@ class Pieces:
 
 
 class Kept(dict):
-    """Values of a function, kept for at most ``KEPT`` arguments at a time."""
+    """Values of a function, kept for at most ``most`` arguments at a time."""
 
-    def __init__(self, function: Callable):
-        self.function = function
+    def __init__(self, function: Callable, most: int = KEPT):
+        self.function, self.most = function, most
 
     def __missing__(self, key):
         value = self.function(key)
-        if len(self) >= KEPT:
+        if len(self) >= self.most:
             self.clear()
         self[key] = value
         return value
