@@ -9,6 +9,7 @@ by the same word everywhere, or the match is only a likeness of form.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -24,6 +25,7 @@ from stowage.session import read_table
 WINDOW = 8
 LEAST_WORDS = 5
 FILTER_BITS = 22
+WORDS_KEPT = 500_000
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s min h hr hrs k kb mb gb tb w kw v a hz khz mhz ghz "
     "inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
@@ -42,17 +44,20 @@ NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 
 def _template_word(word: str) -> int:
     """The word's hash or placeholder, then two bits: it ends a sentence, and it is capitalised. 0 if only marks."""
-    core = EDGES.sub("", word)
+    core = word.rstrip(".,")
+    plain = core.isalpha()
+    if not plain:
+        core = EDGES.sub("", word)
     lower = core.lower()
     if not core:
         return 0
-    if NUMERAL.fullmatch(core) or lower in NUMBER_WORDS:
+    if lower in NUMBER_WORDS or not plain and NUMERAL.fullmatch(core):
         kind = int(NUMBER)
     elif lower in UNITS:
         kind = int(UNIT)
     else:
         kind = (xxhash.xxh64_intdigest(lower.encode("utf-8", "surrogatepass")) >> 2) | 4
-    ends = word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":")
+    ends = (word if plain else word.rstrip("\"')]»”’"))[-1] in ".!?:"
     return kind << 2 | ends << 1 | core[:1].isupper()
 
 
@@ -60,7 +65,7 @@ class Templates:
     """Texts as template words and their windows."""
 
     def __init__(self):
-        self.template_word = Kept(_template_word)
+        self.template_word = Kept(_template_word, WORDS_KEPT)
 
     def of(self, text: str) -> tuple[list[str], np.ndarray]:
         """The words that are not only marks, and their hashes or placeholders."""
@@ -85,6 +90,12 @@ class Templates:
         return hashes
 
 
+@functools.lru_cache(maxsize=1)
+def _templates() -> Templates:
+    """One for each worker process, so that its words are kept from task to task."""
+    return Templates()
+
+
 def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | None):
     """A function for mapInArrow from (id, text) to windows with the words behind their placeholders.
 
@@ -94,7 +105,7 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
+        templates = _templates()
         for batch in batches:
             ids, hashes, positions, counts, slots = [], [], [], [], []
             for number, text in zip(batch.column(id_name).to_pylist(), batch.column("text")):
