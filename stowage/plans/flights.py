@@ -105,14 +105,16 @@ def flight_date(year: str = "year", month: str = "month", day: str = "dayofmonth
 
 
 def airport_daily_departures(flights: DataFrame) -> DataFrame:
-    """Departures and cancellations per origin airport and day."""
+    """Departures and cancellations per origin airport and day.
+
+    Flights are counted by the numbers of their day first, so dates are made for days and not for flights.
+    """
+    by_day = flights.groupBy("origin", "year", "month", "dayofmonth").agg(
+        F.count_if(F.col("cancelled") == 0).alias("departures"), F.count_if(F.col("cancelled") == 1).alias("cancellations")
+    )
     return (
-        flights.withColumn("flight_date", flight_date())
-        .groupBy("origin", "flight_date")
-        .agg(
-            F.count(F.when(F.col("cancelled") == 0, 1)).alias("departures"),
-            F.count(F.when(F.col("cancelled") == 1, 1)).alias("cancellations"),
-        )
+        by_day.groupBy("origin", flight_date().alias("flight_date"))
+        .agg(F.sum("departures").alias("departures"), F.sum("cancellations").alias("cancellations"))
     )
 
 
@@ -254,12 +256,12 @@ def flight_distance_square_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reachability from the hub ---------------------------------------------------------------
 
 
-def busiest_origin(flights: DataFrame) -> str | None:
-    """Origin with the most rows; ties go to the smallest code by bytes."""
+def busiest_origin(routes: DataFrame) -> str | None:
+    """Origin with the most ``flights`` over its routes; ties go to the smallest code by bytes."""
     top = (
-        flights.groupBy("origin")
-        .count()
-        .orderBy(F.desc("count"), F.asc("origin"))
+        routes.groupBy("origin")
+        .agg(F.sum("flights").alias("flights"))
+        .orderBy(F.desc("flights"), F.asc("origin"))
         .select("origin")
         .limit(1)
         .collect()
@@ -270,25 +272,23 @@ def busiest_origin(flights: DataFrame) -> str | None:
 def hub_reachability_legs(flights: DataFrame, start: str | None = None) -> DataFrame:
     """Fewest legs from the busiest origin to every reachable airport (breadth-first).
 
-    The graph is the set of distinct operated routes, which is tiny next to
-    the flights table and is written once; each level joins the current
+    Flights are summed by route once, for the busiest origin and for the graph of
+    operated routes, which is tiny next to them; each level joins the current
     frontier to it and removes airports already reached. Every level's result
     is checkpointed so the plan does not grow with the number of levels.
     """
     spark = flights.sparkSession
     shared_dir(spark)
+    operated = (F.col("cancelled") == 0) & (F.col("diverted") == 0)
+    routes = flights.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(operated).alias("operated")
+    ).checkpoint()
     if start is None:
-        start = busiest_origin(flights)
+        start = busiest_origin(routes)
     schema = "airport string, legs int"
     if start is None:
         return spark.createDataFrame([], schema)
-    edges = (
-        flights.where((F.col("cancelled") == 0) & (F.col("diverted") == 0))
-        .select(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
+    edges = routes.where("operated > 0").select(F.col("origin").alias("src"), F.col("dest").alias("dst")).dropna()
     reached = spark.createDataFrame([(start, 0)], schema)
     frontier = reached.select("airport")
     level = 0
