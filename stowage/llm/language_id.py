@@ -19,9 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.llm.labelled import some_of_each
 from stowage.session import read_table
 
 ORDERS = 3
@@ -98,9 +99,7 @@ def learn_languages(docs: DataFrame, usable: Column, sampled: int = SAMPLED) ->
     Rows are taken in turn from each language, in the order of a hash of doc_id.
     """
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= sampled)
+    chosen = some_of_each(known.select("doc_id", "lang"), "lang", "doc_id", sampled)
     chosen = chosen.orderBy("rank", "lang").limit(sampled).select(F.col("doc_id").alias("_doc"), "rank", "lang")
 
     def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
