@@ -64,6 +64,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, weight: np.ndarray, pe
     levels = int(grades.max())
     above = grades[:, None] > np.arange(levels)
     share = (weight / weight.sum())[:, None]
+    features = features.astype(np.float32, copy=False)  # products of mixed precision would copy it each time
 
     def unpack(x):
         gaps = np.exp(x[1:levels])
@@ -71,7 +72,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, weight: np.ndarray, pe
 
     def gradient(x):
         weights, thresholds, gaps = unpack(x)
-        upper = sigmoid((features @ weights)[:, None] - thresholds)  # P(grade > k)
+        upper = sigmoid((features @ weights.astype(np.float32))[:, None] - thresholds)  # P(grade > k)
         edge = np.column_stack([np.ones(len(upper)), upper, np.zeros(len(upper))])
         row = np.arange(len(edge))
         chance = np.maximum(edge[row, grades] - edge[row, grades + 1], 1e-9)
@@ -83,7 +84,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, weight: np.ndarray, pe
         by_threshold = -signed.sum(axis=0)
         later = np.cumsum(by_threshold[::-1])[::-1]
         return np.concatenate(
-            [later[:1], later[1:] * gaps, features.T @ signed.sum(axis=1) + penalty * weights]
+            [later[:1], later[1:] * gaps, signed.sum(axis=1, dtype=np.float32) @ features + penalty * weights]
         )
 
     start = np.zeros(levels + features.shape[1])
