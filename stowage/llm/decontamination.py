@@ -25,7 +25,7 @@ from stowage.session import read_table
 WINDOW = 8
 LEAST_WORDS = 5
 FILTER_BITS = 22
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s min h hr hrs k kb mb gb tb w kw v a hz khz mhz ghz "
     "inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
@@ -81,12 +81,15 @@ class Templates:
 
     @staticmethod
     def windows(template: np.ndarray, width: int) -> np.ndarray:
-        """A hash of each ``width`` template words in a row."""
-        count = max(0, len(template) - width + 1)
-        hashes = np.full(count, width, np.uint64)
-        for i in range(width):
-            hashes = (hashes ^ template[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        """A hash of each ``width`` template words in a row, from the hashes of two shorter windows each."""
+        if len(template) < width:
+            return np.empty(0, np.uint64)
+        hashes, covered = template, 1
+        while covered < width:
+            step = min(covered, width - covered)
+            hashes = (hashes[:-step] * np.uint64(0xC2B2AE3D27D4EB4F) ^ hashes[step:]) * np.uint64(0x9E3779B97F4A7C15)
             hashes ^= hashes >> np.uint64(32)
+            covered += step
         return hashes
 
 
