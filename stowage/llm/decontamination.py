@@ -3,8 +3,10 @@
 Words are turned into templates: numbers, names (capitalised words inside a sentence)
 and units become typed placeholders. Windows of template words are hash-joined between
 documents and benchmark items. Where windows match, the words behind the placeholders
-are compared: along one copy of an item, each number, name or unit has to be replaced
-by the same word everywhere, or the match is only a likeness of form.
+are compared: along one copy of an item, each name or unit has to be replaced by the
+same word everywhere, or the windows that hold it are only a likeness of form. Numbers
+may be equal by chance, so equal ones may become different. Windows that repeat the
+item's own words always count.
 """
 
 from __future__ import annotations
@@ -110,7 +112,7 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _templates()
         for batch in batches:
-            ids, hashes, positions, counts, slots = [], [], [], [], []
+            ids, hashes, positions, counts, numbers, names = [], [], [], [], [], []
             for number, text in zip(batch.column(id_name).to_pylist(), batch.column("text")):
                 words, template = templates.of(text.as_py() or "")
                 for width in widths or [min(WINDOW, len(words))]:
@@ -119,27 +121,31 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
                     if known is not None:
                         found = np.flatnonzero(known[window >> np.uint64(64 - FILTER_BITS)])
                     for at in found.tolist():
-                        behind = np.flatnonzero(template[at : at + width] <= UNIT) + at
-                        slots.append([EDGES.sub("", words[i]).lower() for i in behind])
+                        behind = (np.flatnonzero(template[at : at + width] <= UNIT) + at).tolist()
+                        slots = [(template[i] == NUMBER, EDGES.sub("", words[i]).lower()) for i in behind]
+                        numbers.append([word for is_number, word in slots if is_number])
+                        names.append([word for is_number, word in slots if not is_number])
                     ids += [number] * len(found)
                     hashes.append(window[found].view(np.int64))
                     positions.append(found)
                     counts += [len(window)] * len(found)
             flat = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (hashes, positions)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *map(pa.array, flat), pa.array(counts, pa.int64()), pa.array(slots, pa.list_(pa.string()))],
-                names=[id_name, "hash", "position", "windows", "slots"],
+                [pa.array(ids, pa.int64()), *map(pa.array, flat), pa.array(counts, pa.int64()),
+                 *(pa.array(slots, pa.list_(pa.string())) for slots in (numbers, names))],
+                names=[id_name, "hash", "position", "windows", "numbers", "names"],
             )
 
-    return rows, f"{id_name} long, hash long, position long, windows long, slots array<string>"
+    return rows, f"{id_name} long, hash long, position long, windows long, numbers array<string>, names array<string>"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """(doc_id, item_id, covered) for documents that hold at least ``coverage`` of an item's template windows.
 
-    A window counts if it lies in a copy of the item whose replacements are
-    consistent. Items with fewer than five words are too short to tell from other
-    text and match nothing, nor do null texts or rows without an id.
+    A window counts if it repeats the item's own words, or if each of its names and
+    units is replaced by one word along the whole copy of the item. Items with fewer
+    than five words are too short to tell from other text and match nothing, nor do
+    null texts or rows without an id.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     item_windows = items.mapInArrow(*_window_rows("item_id", None, None)).dropDuplicates(["item_id", "hash", "position"])
@@ -150,17 +156,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     widths = list(range(LEAST_WORDS, WINDOW + 1)) if _has_short_items(items) else [WINDOW]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     doc_windows = texts.mapInArrow(*_window_rows("doc_id", widths, known)).select(
-        "doc_id", "hash", F.col("position").alias("at"), F.col("slots").alias("doc_slots")
+        "doc_id", "hash", F.col("position").alias("at"), F.col("numbers").alias("doc_numbers"), F.col("names").alias("doc_names")
     )
+    verbatim = (F.col("numbers") == F.col("doc_numbers")) & (F.col("names") == F.col("doc_names"))
     copies = (
         doc_windows.join(item_windows, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("position")).alias("shift"))
-        .agg(F.collect_set("position").alias("positions"), F.first("windows").alias("windows"),
-             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("replaced"))
+        .agg(F.collect_set(F.struct("position", verbatim.alias("verbatim"), "names")).alias("found"), F.first("windows").alias("windows"),
+             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("names", "doc_names")))).alias("replaced"))
+        .withColumn("replaced", F.sort_array("replaced.names"))  # a name is in it once for each word that replaces it
+        .withColumn("inconsistent", F.filter("replaced", lambda name, i: name == F.get("replaced", i + 1)))
+        .withColumn("found", F.filter("found", lambda w: w["verbatim"] | ~F.arrays_overlap(w["names"], "inconsistent")))
     )
-    one_to_one = F.size("replaced") == F.size(F.array_distinct(F.col("replaced.slots")))
-    covered = F.size(F.array_distinct(F.flatten(F.collect_list("positions")))) / F.first("windows")
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list("found.position")))) / F.first("windows")
     return (
-        copies.where(one_to_one).groupBy("doc_id", "item_id").agg(covered.alias("covered"))
+        copies.groupBy("doc_id", "item_id").agg(covered.alias("covered"))
         .where(F.col("covered") >= coverage)
     )
 

@@ -27,6 +27,17 @@ def test_reworded_parameters_are_caught_and_inconsistent_ones_are_not(spark):
     assert decontaminated(docs, items.limit(0)).where("NOT kept").count() == 0
 
 
+def test_equal_numbers_may_differ_in_a_copy_and_verbatim_parts_count(spark):
+    fruit = "Tom has {} apples and {} pears in a basket and eats one of them. How many are left?"
+    long = QUESTION.format(a="Paris", n=12)
+    items = spark.createDataFrame([(1, fruit.format(3, 3)), (2, long)], ITEMS)
+    docs = spark.createDataFrame([
+        (1, fruit.format(5, 7)), (2, long.replace("leave Paris", "leave Oslo")), (3, long.replace("12 more", "13 more")),
+        (4, long.replace("leaves Paris", "leaves Rome").replace("leave Paris", "leave Oslo")),
+    ], DOCS)
+    assert found(benchmark_matches(docs, items)) == {(1, 1), (2, 2), (3, 2)}
+
+
 def test_passages_put_into_documents(spark, data_root):
     docs, items = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("documents", "benchmark"))
     texts = {r.item_id: r.text for r in items.collect()}
