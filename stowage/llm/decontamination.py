@@ -6,7 +6,8 @@ documents and benchmark items. Where windows match, the words behind the placeho
 are compared: along one copy of an item, each name or unit has to be replaced by the
 same word everywhere, or the windows that hold it are only a likeness of form. Numbers
 may be equal by chance, so equal ones may become different. Windows that repeat the
-item's own words always count.
+item's own words always count, and a long run of them is a match however small a part
+of the item it is.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from stowage.session import read_table
 
 WINDOW = 8
 LEAST_WORDS = 5
+VERBATIM_WORDS = 13
 FILTER_BITS = 22
 WORDS_KEPT = 800_000
 UNITS = frozenset(
@@ -140,8 +142,10 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
-    """(doc_id, item_id, covered) for documents that hold at least ``coverage`` of an item's template windows.
+    """(doc_id, item_id, covered) for documents that hold enough of an item.
 
+    That is at least ``coverage`` of its template windows, or ``VERBATIM_WORDS`` of its
+    words in a row, unchanged. covered is the share of the windows in both cases.
     A window counts if it repeats the item's own words, or if each of its names and
     units is replaced by one word along the whole copy of the item. Items with fewer
     than five words are too short to tell from other text and match nothing, nor do
@@ -159,6 +163,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
         "doc_id", "hash", F.col("position").alias("at"), F.col("numbers").alias("doc_numbers"), F.col("names").alias("doc_names")
     )
     verbatim = (F.col("numbers") == F.col("doc_numbers")) & (F.col("names") == F.col("doc_names"))
+    more = VERBATIM_WORDS - WINDOW  # windows after the first in a run of so many words
     copies = (
         doc_windows.join(item_windows, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("position")).alias("shift"))
         .agg(F.collect_set(F.struct("position", verbatim.alias("verbatim"), "names")).alias("found"), F.first("windows").alias("windows"),
@@ -166,11 +171,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
         .withColumn("replaced", F.sort_array("replaced.names"))  # a name is in it once for each word that replaces it
         .withColumn("inconsistent", F.filter("replaced", lambda name, i: name == F.get("replaced", i + 1)))
         .withColumn("found", F.filter("found", lambda w: w["verbatim"] | ~F.arrays_overlap(w["names"], "inconsistent")))
+        .withColumn("verbatim", F.sort_array(F.filter("found", lambda w: w["verbatim"])["position"]))
+        .withColumn("runs", F.transform("verbatim", lambda at, i: F.get("verbatim", i + more) == at + more))
     )
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("found.position")))) / F.first("windows")
     return (
-        copies.groupBy("doc_id", "item_id").agg(covered.alias("covered"))
-        .where(F.col("covered") >= coverage)
+        copies.groupBy("doc_id", "item_id")
+        .agg(covered.alias("covered"), F.max(F.coalesce(F.array_contains("runs", True), F.lit(False))).alias("quoted"))
+        .where((F.col("covered") >= coverage) | F.col("quoted")).drop("quoted")
     )
 
 

@@ -38,6 +38,16 @@ def test_equal_numbers_may_differ_in_a_copy_and_verbatim_parts_count(spark):
     assert found(benchmark_matches(docs, items)) == {(1, 1), (2, 2), (3, 2)}
 
 
+def test_long_quotes_of_a_small_part_are_caught(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(100)]
+    items = spark.createDataFrame([(1, " ".join(words))], ITEMS)
+    docs = spark.createDataFrame([
+        (1, "before it " + " ".join(words[40:53]) + " after it"), (2, "before it " + " ".join(words[40:52]) + " after it"),
+        (3, " ".join(words[:12] + ["other"] + words[12:24])),
+    ], DOCS)
+    assert [(r.doc_id, r.item_id, round(r.covered, 3)) for r in benchmark_matches(docs, items).collect()] == [(1, 1, 0.065)]
+
+
 def test_passages_put_into_documents(spark, data_root):
     docs, items = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("documents", "benchmark"))
     texts = {r.item_id: r.text for r in items.collect()}
