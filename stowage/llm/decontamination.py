@@ -114,7 +114,7 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _templates()
         for batch in batches:
-            ids, hashes, positions, counts, numbers, names = [], [], [], [], [], []
+            ids, hashes, positions, counts, sizes, numbers, names = [], [], [], [], [], [], []
             for number, text in zip(batch.column(id_name).to_pylist(), batch.column("text")):
                 words, template = templates.of(text.as_py() or "")
                 for width in widths or [min(WINDOW, len(words))]:
@@ -131,14 +131,15 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
                     hashes.append(window[found].view(np.int64))
                     positions.append(found)
                     counts += [len(window)] * len(found)
+                    sizes += [width] * len(found)
             flat = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (hashes, positions)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *map(pa.array, flat), pa.array(counts, pa.int64()),
+                [pa.array(ids, pa.int64()), *map(pa.array, flat), pa.array(counts, pa.int64()), pa.array(sizes, pa.int64()),
                  *(pa.array(slots, pa.list_(pa.string())) for slots in (numbers, names))],
-                names=[id_name, "hash", "position", "windows", "numbers", "names"],
+                names=[id_name, "hash", "position", "windows", "width", "numbers", "names"],
             )
 
-    return rows, f"{id_name} long, hash long, position long, windows long, numbers array<string>, names array<string>"
+    return rows, f"{id_name} long, hash long, position long, windows long, width long, numbers array<string>, names array<string>"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
@@ -154,10 +155,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     item_windows = items.mapInArrow(*_window_rows("item_id", None, None)).dropDuplicates(["item_id", "hash", "position"])
     item_windows = item_windows.checkpoint()
-    places = item_windows.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place")).distinct()
+    places = item_windows.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"), "width").distinct().toArrow()
     known = np.zeros(2**FILTER_BITS, bool)  # as large for any benchmark; false hits end at the join
-    known[places.toArrow().column("place").to_numpy()] = True
-    widths = list(range(LEAST_WORDS, WINDOW + 1)) if _has_short_items(items) else [WINDOW]
+    known[places.column("place").to_numpy()] = True
+    widths = sorted(places.column("width").unique().to_pylist()) or [WINDOW]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     doc_windows = texts.mapInArrow(*_window_rows("doc_id", widths, known)).select(
         "doc_id", "hash", F.col("position").alias("at"), F.col("numbers").alias("doc_numbers"), F.col("names").alias("doc_names")
@@ -171,7 +172,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
         .withColumn("replaced", F.sort_array("replaced.names"))  # a name is in it once for each word that replaces it
         .withColumn("inconsistent", F.filter("replaced", lambda name, i: name == F.get("replaced", i + 1)))
         .withColumn("found", F.filter("found", lambda w: w["verbatim"] | ~F.arrays_overlap(w["names"], "inconsistent")))
-        .withColumn("verbatim", F.sort_array(F.filter("found", lambda w: w["verbatim"])["position"]))
+        .withColumn("verbatim", F.array_sort(F.array_distinct(F.filter("found", lambda w: w["verbatim"])["position"])))
         .withColumn("runs", F.transform("verbatim", lambda at, i: F.get("verbatim", i + more) == at + more))
     )
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("found.position")))) / F.first("windows")
@@ -182,10 +183,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     )
 
 
-def _has_short_items(items: DataFrame) -> bool:
-    return bool(items.where(F.size(F.split(F.trim("text"), r"\s+")) < 2 * WINDOW).take(1))
-
-
 def decontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, item_ids (benchmark items it holds), covered and kept.
 

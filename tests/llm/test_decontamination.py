@@ -48,6 +48,12 @@ def test_long_quotes_of_a_small_part_are_caught(spark):
     assert [(r.doc_id, r.item_id, round(r.covered, 3)) for r in benchmark_matches(docs, items).collect()] == [(1, 1, 0.065)]
 
 
+def test_short_items_with_many_lone_marks_are_caught(spark):
+    sum_of_six = "( ( 12 + 7 ) * ( 3 - 1 ) ) / ( 4 + 2 ) = ?"
+    docs = spark.createDataFrame([(1, f"What is {sum_of_six} Tell me.")], DOCS)
+    assert found(benchmark_matches(docs, spark.createDataFrame([(1, sum_of_six)], ITEMS))) == {(1, 1)}
+
+
 def test_passages_put_into_documents(spark, data_root):
     docs, items = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("documents", "benchmark"))
     texts = {r.item_id: r.text for r in items.collect()}
