@@ -82,7 +82,7 @@ def _cell_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _projected(unit: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     length = unit.shape[1]
-    directions = draw.normal(size=(length, 8))
+    directions = draw.normal(size=(length, 8)) / np.sqrt(8)  # unit vectors keep a length of about one
     if length >= 8:
         directions = np.linalg.qr(directions)[0] * np.sqrt(length / 8)
     return lattice_cells(unit @ directions / CELL_WIDTH)

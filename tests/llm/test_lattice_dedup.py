@@ -47,6 +47,14 @@ def test_noisy_copies_match_brute_force(spark, reachable, monkeypatch, block):
     assert result(linked_embeddings(spark.createDataFrame(rows, SCHEMA))) == expected(rows, reachable)
 
 
+def test_pairs_of_short_vectors_match_brute_force(spark, reachable):
+    draw, rows = np.random.default_rng(4), []
+    for vector in draw.normal(size=(100, 6)):
+        near = vector + draw.normal(size=6) * np.linalg.norm(vector) * 0.06
+        rows += [(len(rows) + i, [float(np.float32(x)) for x in v], 1) for i, v in enumerate((vector, near))]
+    assert result(linked_embeddings(spark.createDataFrame(rows, SCHEMA))) == expected(rows, reachable)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, None, 1),
