@@ -12,6 +12,9 @@ Each module holds one operator and the job that applies it to the corpus tables:
 - ``token_counts``: token counts by byte-pair merging.
 - ``toxicity``: graded toxicity by ordinal regression.
 - ``page_text``: visible text of web pages, laid out as rendered.
+- ``secret_scan``: credentials in texts, told from examples by how many owners hold them.
+- ``conversation_repair``: conversations put in order by the cheapest edits.
+- ``source_divergence``: how the words of each source differ from those of others.
 
 ``groups`` and ``components`` are shared: comparing the rows of skewed groups in
 blocks, and connected components of links.
