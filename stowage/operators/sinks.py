@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from stowage.operators.folders import replace_folder
+
 NULL_STRING_TOKEN = r"\N"
 
 
@@ -59,13 +61,18 @@ def write_delimited(
 ) -> None:
     """Write ``df`` as unquoted delimited text; by default replaces earlier output.
 
+    Earlier output stays readable until all of the new one is written, also if the
+    write fails (see :func:`stowage.operators.folders.replace_folder`).
     ``files`` fixes the number of output files (by a shuffle, not by
     collapsing the upstream work into few tasks).
     """
     lines = delimited_lines(df, sep, null_string, null_other)
     if files is not None:
         lines = lines.repartition(files)
-    lines.write.mode(mode).text(path)
+    if mode == "overwrite":
+        replace_folder(df.sparkSession, path, lambda folder: lines.write.mode("overwrite").text(folder))
+    else:
+        lines.write.mode(mode).text(path)
 
 
 def append_text_files(df: DataFrame, column: str, path: str, files: int) -> None:

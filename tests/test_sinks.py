@@ -1,7 +1,9 @@
 import glob
+import os
 
 import pytest
 
+from stowage.operators import folders
 from stowage.operators.sinks import NULL_STRING_TOKEN, append_text_files, write_delimited
 
 
@@ -22,6 +24,40 @@ def test_delimiter_in_value_fails(spark, tmp_dir):
         write_delimited(df, f"{tmp_dir}/bad2", "~")
 
 
+def test_failed_rewrite_keeps_the_earlier_output(spark, tmp_dir):
+    out = f"{tmp_dir}/report"
+    lines = lambda: sorted(r["value"] for r in spark.read.text(out).collect())
+    for i in range(3):
+        write_delimited(spark.createDataFrame([(f"a{i}",), (f"b{i}",)], "c string"), out, "~")
+        with pytest.raises(Exception, match="holds the delimiter"):
+            write_delimited(spark.createDataFrame([("fine",), ("x~y",)], "c string"), out, "~")
+        assert lines() == [f"a{i}", f"b{i}"]
+    write_delimited(spark.read.text(out), out, "~")  # also from its own lines
+    assert lines() == ["a2", "b2"] and sorted(os.listdir(tmp_dir)) == ["_report_spare", "report"]
+
+
+@pytest.mark.parametrize("stopped_after", [1, 2])
+def test_interrupted_switch_is_put_right(spark, tmp_dir, stopped_after):
+    def write(text):
+        return lambda folder: spark.createDataFrame([(text,)], "value string").write.mode("overwrite").text(folder)
+
+    folder = f"{tmp_dir}/f"
+    folders.replace_folder(spark, folder, write("old"))
+    write("new")(f"{tmp_dir}/_f_spare")
+    os.rename(folder, f"{tmp_dir}/_f_former")
+    if stopped_after == 2:
+        os.rename(f"{tmp_dir}/_f_spare", folder)
+
+    def fail(_):
+        assert spark.read.text(folder).collect()[0][0] == "new"
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        folders.replace_folder(spark, folder, fail)
+    folders.replace_folder(spark, folder, write("newest"))
+    assert spark.read.text(folder).collect()[0][0] == "newest" and sorted(os.listdir(tmp_dir)) == ["_f_spare", "f"]
+
+
 def test_append_exact_file_count(spark, tmp_dir):
     target = f"{tmp_dir}/t"
     spark.createDataFrame([("a",), ("b",)], "v string").write.text(target)
