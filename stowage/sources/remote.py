@@ -1,19 +1,24 @@
 """Copying tables between a remote relational database and the warehouse.
 
-``JdbcDatabase`` reads and writes over JDBC. The import functions accept any
-object with the same methods (``list_tables``, ``read``, ``query``, ``bounds``,
-``append``), so the same jobs run against another source of tables.
-Imports are snappy-compressed Parquet; parallel imports split the key range
-into contiguous pieces read by concurrent tasks.
+``JdbcDatabase`` reads and writes over JDBC. The functions accept any object
+with the methods of ``RemoteDatabase``, so the same jobs run against another
+source of tables. Imports are snappy-compressed Parquet; parallel imports split
+the key range into contiguous pieces read by concurrent tasks. Exports fill a
+staging table in parallel and then change the target in one remote transaction.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.session import work_dir
+
+DELIVERED_ROW = "delivered_row"
+
 
 class RemoteDatabase(Protocol):
     def list_tables(self) -> list[str]: ...
@@ -30,7 +35,16 @@ class RemoteDatabase(Protocol):
 
     def bounds(self, table: str, column: str) -> tuple[object, object]: ...
 
-    def append(self, table: str, df: DataFrame) -> None: ...
+    def cuts(self, table: str, column: str, pieces: int) -> list:
+        """The least values of ``pieces`` runs of about equally many rows, in order of ``column``."""
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table, which is created if there is none."""
+
+    def take_over(self, staging: str, table: str, columns: list[str], key: list[str]) -> None:
+        """In one transaction, bring the rows of ``staging`` into ``table`` (see :func:`take_over_statements`)."""
+
+    def drop(self, table: str) -> None: ...
 
 
 class JdbcDatabase:
@@ -82,9 +96,59 @@ class JdbcDatabase:
         row = self._reader().option("query", q).load().first()
         return row["lo"], row["hi"]
 
+    def cuts(self, table, column, pieces):
+        numbered = f"SELECT {column} AS k, NTILE({pieces}) OVER (ORDER BY {column}) AS piece FROM {self._qualified(table)}"
+        query = f"SELECT MIN(k) AS cut FROM ({numbered} WHERE {column} IS NOT NULL) pieces GROUP BY piece"
+        return sorted(r["cut"] for r in self.query(query).collect())
+
     def append(self, table, df) -> None:
         df.write.mode("append").jdbc(self.url, self._qualified(table), properties=self.properties)
 
+    def take_over(self, staging, table, columns, key) -> None:
+        self.transaction(take_over_statements(self._qualified(staging), self._qualified(table), columns, key))
+
+    def drop(self, table) -> None:
+        self.transaction([f"DROP TABLE IF EXISTS {self._qualified(table)}"])
+
+    def transaction(self, statements: list[str]) -> None:
+        """Run all statements in the remote database, or none of them."""
+        jvm = self.spark._jvm
+        options = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            options.setProperty(name, value)
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, options)
+        try:
+            connection.setAutoCommit(False)
+            for sql in statements:
+                connection.createStatement().executeUpdate(sql)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+def take_over_statements(staging: str, table: str, columns: list[str], key: list[str]) -> list[str]:
+    """Plain SQL that brings the rows of ``staging`` into ``table``.
+
+    With a ``key``, rows that the table has get the delivered values, NULLs included, and
+    the others are added. Without one, all are added. ``staging`` numbers its rows in
+    ``delivered_row``, since a task that ran twice has delivered its rows twice.
+    """
+    names = ", ".join(columns)
+    if not key:
+        once = f"SELECT DISTINCT {DELIVERED_ROW}, {names} FROM {staging}"
+        return [f"INSERT INTO {table} ({names}) SELECT {names} FROM ({once}) delivered"]
+    same = " AND ".join(f"{staging}.{c} = {table}.{c}" for c in key)
+    there = f"EXISTS (SELECT 1 FROM {staging} WHERE {same})"
+    values = ", ".join(f"{c} = (SELECT MAX({staging}.{c}) FROM {staging} WHERE {same})" for c in columns if c not in key)
+    update = [f"UPDATE {table} SET {values} WHERE {there}"] if values else []
+    missing = f"NOT EXISTS (SELECT 1 FROM {table} WHERE {same})"
+    return [*update, f"INSERT INTO {table} ({names}) SELECT DISTINCT {names} FROM {staging} WHERE {missing}"]
+
 
 def range_predicates(column: str, lo: int, hi: int, pieces: int) -> list[str]:
     """Contiguous ranges about [lo, hi] that together hold every value once (NULLs in the first).
@@ -92,7 +156,11 @@ def range_predicates(column: str, lo: int, hi: int, pieces: int) -> list[str]:
     The first and last are open-ended, so values beside whole numbers aren't lost.
     """
     span = hi - lo + 1
-    cuts = sorted({lo + (span * i) // pieces for i in range(1, pieces)} - {lo})
+    return predicates_at(column, sorted({lo + (span * i) // pieces for i in range(1, pieces)} - {lo}))
+
+
+def predicates_at(column: str, cuts: list) -> list[str]:
+    """Contiguous ranges that begin at the ascending ``cuts``, and one before them that also has the NULLs."""
     if not cuts:
         return [f"{column} IS NULL OR {column} IS NOT NULL"]
     between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
@@ -137,6 +205,23 @@ def import_parallel(
     return spark.table(target_table)
 
 
+def import_balanced(
+    spark: SparkSession, remote: RemoteDatabase, table: str, split_column: str, target_table: str, readers: int = 4
+) -> DataFrame:
+    """Import with ``readers`` concurrent readers that get about equally many rows, however uneven the keys lie.
+
+    The remote database says where to cut. Rows with equal keys stay together. Returns one
+    row for each reader: reader (from 1), first_id, last_id and row_count.
+    """
+    cuts = sorted(set(remote.cuts(table, split_column, readers)))[1:]
+    _save(remote.read(table, predicates=predicates_at(split_column, cuts)), target_table)
+    key = F.col(split_column)
+    reader = sum((F.when(key >= cut, 1).otherwise(0) for cut in cuts), F.lit(1))
+    return spark.table(target_table).groupBy(reader.alias("reader")).agg(
+        F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count(F.lit(1)).alias("row_count")
+    )
+
+
 class ImportFailed(RuntimeError):
     """An import of several tables that stopped at ``table``; ``done`` lists (table, rows) imported before it."""
 
@@ -191,11 +276,17 @@ def export_to_remote(
     table: str,
     not_null: list[str] = (),
     max_lengths: dict[str, int] | None = None,
+    key: list[str] = (),
 ) -> None:
-    """Append rows to an existing remote table after checking its constraints.
+    """Bring rows into an existing remote table, all or nothing.
+
+    With a ``key``, rows that the table has are updated and the others added; without
+    one, all are added. The rows are first loaded in parallel into a staging table. One
+    remote transaction then changes the target, so users of the remote table never see
+    part of an export, and a row that the database rejects leaves the table as it was.
 
-    The check runs first and stops at the first violating row, so a rejected
-    row fails the export before anything reaches the remote table.
+    Constraints given here are checked before anything is sent, as is that no two rows
+    have one key.
     """
     bad = F.lit(False)
     for c in not_null:
@@ -204,4 +295,14 @@ def export_to_remote(
         bad = bad | (F.length(F.col(c)) > n)
     if not df.where(bad).isEmpty():
         raise ValueError(f"rows violate the constraints of remote table {table}")
-    remote.append(table, df)
+    if key and not df.dropna(subset=list(key)).groupBy(*key).count().where("count > 1").isEmpty():
+        raise ValueError(f"several rows for one key of remote table {table}")
+    delivered = work_dir(df.sparkSession, "export")
+    df.write.parquet(delivered)  # a repeated task reads the same rows from files, so they get the same numbers
+    rows = df.sparkSession.read.schema(df.schema).parquet(delivered).withColumn(DELIVERED_ROW, F.monotonically_increasing_id())
+    staging = f"{table}_{uuid.uuid4().hex[:12]}"
+    try:
+        remote.append(staging, rows)
+        remote.take_over(staging, table, df.columns, list(key))
+    finally:
+        remote.drop(staging)

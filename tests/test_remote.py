@@ -1,6 +1,7 @@
 import re
 from decimal import Decimal
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,8 +32,18 @@ class FolderDatabase:
         r = self.read(table).agg(F.min(column), F.max(column)).first()
         return r[0], r[1]
 
+    def cuts(self, table, column, pieces):
+        keys = sorted(r[0] for r in self.read(table).select(column).dropna().collect())
+        return [keys[len(keys) * i // pieces] for i in range(pieces)]
+
     def append(self, table, df):
-        df.write.mode("append").parquet(self.tables[table])
+        df.write.mode("append").parquet(self.tables.setdefault(table, f"{self.tables['home']}/{table}"))
+
+    def take_over(self, staging, table, columns, key):
+        self.append(table, self.read(staging).distinct().select(*columns))
+
+    def drop(self, table):
+        self.tables.pop(table, None)
 
 
 def holds(predicate, value):
@@ -70,7 +81,7 @@ def test_parallel_import_keeps_decimal_keys(spark, tmp_dir):
 
 def test_export_rejects_without_partial_rows(spark, tmp_dir):
     spark.createDataFrame([], "contactid int, name string").write.parquet(f"{tmp_dir}/contacts")
-    db = FolderDatabase(spark, {"contacts": f"{tmp_dir}/contacts"})
+    db = FolderDatabase(spark, {"contacts": f"{tmp_dir}/contacts", "home": tmp_dir})
     bad = spark.createDataFrame([(1, "ok"), (None, "no id")], "contactid int, name string")
     try:
         remote.export_to_remote(bad, db, "contacts", not_null=["contactid"], max_lengths={"name": 50})
@@ -99,3 +110,55 @@ def test_jdbc_names_and_listing_query(spark):
     assert "information_schema.tables" in db.tables_query and "'sales'" in db.tables_query
     plain = remote.JdbcDatabase(spark, "jdbc:example://host/db", tables_query="SELECT name FROM catalog")
     assert plain._qualified("t") == "t" and plain.tables_query == "SELECT name FROM catalog"
+
+
+def test_balanced_import_of_uneven_keys(spark, tmp_dir):
+    keys = list(range(1000)) + [10**15, 10**18, None]
+    spark.createDataFrame([(k, "x") for k in keys], "k long, s string").write.parquet(f"{tmp_dir}/src")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS rb LOCATION '{tmp_dir}/rb'")
+    shares = remote.import_balanced(spark, FolderDatabase(spark, {"t": f"{tmp_dir}/src"}), "t", "k", "rb.t", readers=8)
+    shares = [tuple(r) for r in shares.orderBy("reader").collect()]
+    assert [r[0] for r in shares] == list(range(1, 9)) and all(a[2] < b[1] for a, b in zip(shares, shares[1:]))
+    assert sum(r[3] for r in shares) == len(keys) and max(r[3] for r in shares) <= 1.5 * len(keys) / 8
+    assert sorted((r["k"] for r in spark.table("rb.t").collect()), key=str) == sorted(keys, key=str)
+
+
+def test_export_that_fails_mid_way_leaves_the_target(spark, tmp_dir):
+    class Failing(FolderDatabase):
+        def append(self, table, df):
+            half = F.when(F.col("id") == 7, F.raise_error(F.lit("connection lost"))).otherwise(F.col("id"))
+            super().append(table, df.where("id < 5"))  # some tasks had delivered their rows
+            super().append(table, df.withColumn("id", half))
+
+    spark.createDataFrame([(1, "old")], "id long, v string").write.parquet(f"{tmp_dir}/target")
+    db = Failing(spark, {"t": f"{tmp_dir}/target", "home": tmp_dir})
+    with pytest.raises(Exception, match="connection lost"):
+        remote.export_to_remote(spark.range(10).withColumn("v", F.lit("new")), db, "t")
+    assert [tuple(r) for r in db.read("t").collect()] == [(1, "old")] and set(db.tables) == {"t", "home"}
+
+
+def test_repeated_keys_are_not_exported(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, "a"), (1, "b")], "id long, v string")
+    with pytest.raises(ValueError, match="several rows for one key"):
+        remote.export_to_remote(rows, FolderDatabase(spark, {"home": tmp_dir}), "t", key=["id"])
+
+
+def test_take_over_statements():
+    """The SQL that the remote database gets, on tables in which one delivered row arrived twice."""
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (a INT, b INT, v VARCHAR, other INT)")
+    con.execute("INSERT INTO t VALUES (1, 1, 'old', 5), (1, 2, 'old', 6), (3, 3, 'stays', 7)")
+    con.execute("CREATE TABLE s (a INT, b INT, v VARCHAR, delivered_row BIGINT)")
+    con.execute("INSERT INTO s VALUES (1, 1, 'new', 0), (1, 1, 'new', 0), (1, 2, NULL, 1), (4, 4, 'added', 2), (4, 4, 'added', 2)")
+    for _ in range(2):
+        for statement in remote.take_over_statements("s", "t", ["a", "b", "v"], ["a", "b"]):
+            con.execute(statement)
+        found = con.execute("SELECT * FROM t ORDER BY a, b").fetchall()
+        assert found == [(1, 1, "new", 5), (1, 2, None, 6), (3, 3, "stays", 7), (4, 4, "added", None)]
+    con.execute("INSERT INTO s VALUES (4, 4, 'added', 3)")
+    con.execute("DELETE FROM t")
+    for statement in remote.take_over_statements("s", "t", ["a", "b", "v"], []):
+        con.execute(statement)
+    assert con.execute("SELECT a, b, v, count(*) FROM t GROUP BY ALL ORDER BY a, b").fetchall() == [
+        (1, 1, "new", 1), (1, 2, None, 1), (4, 4, "added", 2)
+    ]
