@@ -3,7 +3,9 @@
 A cell store is a folder of Parquet files partitioned by family, plus the
 list of declared families in ``_families`` (Spark skips folders starting with
 an underscore when it reads the cells). Writes append; the current value of a
-cell is the one with the greatest timestamp, so a scan is one aggregation.
+cell is the one with the greatest timestamp, so a scan is one aggregation. Of
+writes with the same timestamp the one with the greater sequence number is
+later. Old versions stay until they are folded away.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowage.operators.folders import replace_folder
+
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
-CELL_SCHEMA = "row_key string, qualifier string, ts bigint, value string, family string"
+CELL_SCHEMA = "row_key string, qualifier string, ts bigint, seq bigint, value string, family string"
 
 
 def create_store(spark: SparkSession, path: str, families: list[str]) -> None:
@@ -50,6 +54,8 @@ def fields_to_cells(
 def put_cells(spark: SparkSession, path: str, cells: DataFrame) -> None:
     """Append cells to the store, laid out by family.
 
+    A column ``seq`` tells which of two writes with the same timestamp is later; cells
+    without it come before those that have it, and are ordered by value.
     Families are checked against the declared list first: a cell of an
     undeclared family fails the job inside the write, and the file commit
     protocol leaves nothing of a failed job behind.
@@ -59,6 +65,7 @@ def put_cells(spark: SparkSession, path: str, cells: DataFrame) -> None:
         "row_key",
         "qualifier",
         "ts",
+        (F.col("seq") if "seq" in cells.columns else F.lit(None)).cast("bigint").alias("seq"),
         "value",
         F.when(F.col("family").isin(*families), F.col("family"))
         .otherwise(F.raise_error(F.concat(F.lit("undeclared column family: "), F.coalesce("family", F.lit("NULL")))))
@@ -68,20 +75,39 @@ def put_cells(spark: SparkSession, path: str, cells: DataFrame) -> None:
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CELL_SCHEMA).parquet(path).select(*CELL_COLUMNS)
+    """All versions of all cells, with their ``seq``."""
+    return spark.read.schema(CELL_SCHEMA).parquet(path).select("row_key", "family", "qualifier", "ts", "seq", "value")
+
+
+def fold_cells(spark: SparkSession, path: str) -> None:
+    """Keep only the current version of each cell, which leaves all scans as they were.
+
+    The store stays readable with all versions until the folded one is complete.
+    """
+    families = spark.read.parquet(f"{path}/_families")
+    cells = _latest(read_cells(spark, path), "seq")
+
+    def write(folder: str) -> None:
+        cells.hint("rebalance", "family").write.mode("overwrite").partitionBy("family").parquet(folder)
+        families.write.mode("overwrite").parquet(f"{folder}/_families")
+
+    replace_folder(spark, path, write)
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """The latest write of every (row key, family, qualifier).
 
-    Writes with the same timestamp are ordered by value (a NULL value
-    first), so the result does not depend on the order rows were read.
-    Qualifiers compare exactly, so 'Lname' and 'lname' are different cells.
+    Writes with the same timestamp are ordered by ``seq``, if there is such a
+    column, and then by value (a NULL value first), so the result does not
+    depend on the order rows were read. Qualifiers compare exactly, so
+    'Lname' and 'lname' are different cells.
     """
-    latest = F.max(F.struct("ts", "value")).alias("latest")
-    return cells.groupBy("row_key", "family", "qualifier").agg(latest).select(
-        "row_key", "family", "qualifier", "latest.ts", "latest.value"
-    )
+    return _latest(cells, *(["seq"] if "seq" in cells.columns else [])).select(*CELL_COLUMNS)
+
+
+def _latest(cells: DataFrame, *tie_break: str) -> DataFrame:
+    latest = F.max(F.struct("ts", *tie_break, "value")).alias("latest")
+    return cells.groupBy("row_key", "family", "qualifier").agg(latest).select("row_key", "family", "qualifier", "latest.*")
 
 
 def scan_cells(cells: DataFrame) -> DataFrame:

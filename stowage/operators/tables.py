@@ -241,16 +241,40 @@ def query_through_view(spark: SparkSession, view: str, source_table: str, query:
 
 
 def build_value_index(spark: SparkSession, table: str, column: str, index_table: str) -> str:
-    """(Re)build a table of distinct (value, data file) pairs for ``column``; run after writes."""
-    pairs = (
-        spark.table(table)
-        .select(F.col(column).alias("value"), F.col("_metadata.file_path").alias("file_path"))
-        .distinct()
-    )
-    pairs.write.mode("overwrite").format("parquet").saveAsTable(index_table)
+    """(Re)build a table of distinct (value, data file) pairs for ``column``; see also :func:`refresh_value_index`."""
+    _values_by_file(spark.table(table), column).write.mode("overwrite").format("parquet").saveAsTable(index_table)
     return index_table
 
 
+INDEXED_FILE = ["file_path", "modified"]
+
+
+def _values_by_file(rows: DataFrame, column: str) -> DataFrame:
+    file = F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("modified")
+    return rows.select(F.col(column).alias("value"), *file).distinct()
+
+
+def refresh_value_index(spark: SparkSession, table: str, column: str, index_table: str) -> list[str]:
+    """Bring an index of ``column`` up to date after writes, and return the data files that were read for it.
+
+    The table's present files are listed and compared with those in the index. Entries
+    of files that are gone or changed go, and only new or changed files are read. The
+    index stays usable until the refreshed one is written.
+    """
+    location, index = table_location(spark, table), spark.table(index_table)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "[!_.]*")
+    present = listing.load(location).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("modified")
+    )  # names and times only; no file is opened
+    changed = [r["file_path"] for r in present.join(index, INDEXED_FILE, "left_anti").select("file_path").collect()]
+    entries = index.join(present, INDEXED_FILE, "left_semi")
+    if changed:
+        rows = spark.read.schema(spark.table(table).schema).option("basePath", location).parquet(*changed)
+        entries = entries.unionByName(_values_by_file(rows, column))
+    replace_rows(spark, index_table, entries)
+    return changed
+
+
 def index_lookup(spark: SparkSession, table: str, index_table: str, column: str, value: object) -> DataFrame:
     """Rows of ``table`` with ``column == value``, reading only the files the index lists.
 

@@ -7,8 +7,6 @@ separate directory; the target is never rewritten in place.
 
 from __future__ import annotations
 
-import uuid
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,16 +216,14 @@ SELECT {_TRIM.format(c='upd')} AS upd_clean, {_TRIM.format(c='job_id')} AS job_i
 """
 
 
-def named_function_query(spark: SparkSession, changes_view: str) -> DataFrame:
+def named_function_query(spark: SparkSession, changes: DataFrame) -> DataFrame:
     """Call the registered strip function by name from SQL on the change file."""
     register_functions(spark)
     return spark.sql(
-        f"SELECT {STRIP_FUNCTION_NAME}(upd) AS upd_clean, {STRIP_FUNCTION_NAME}(job_id) AS job_id_clean "
-        f"FROM {changes_view}"
+        f"SELECT {STRIP_FUNCTION_NAME}(upd) AS upd_clean, {STRIP_FUNCTION_NAME}(job_id) AS job_id_clean FROM {{changes}}",
+        changes=changes,
     )
 
 
 def named_function_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = f"schedule_changes_{uuid.uuid4().hex[:10]}"
-    read_changes(spark, data_dir).createOrReplaceTempView(view)
-    return named_function_query(spark, view)
+    return named_function_query(spark, read_changes(spark, data_dir))

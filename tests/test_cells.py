@@ -47,8 +47,26 @@ def test_put_checks_families(spark, tmp_dir):
     df = spark.createDataFrame([(1, "a", None)], "id int, name string, loc string")
     written = cells.fields_to_cells(df, F.col("id"), [("name", "personal", "name"), ("loc", "work", "loc")], 99)
     cells.put_cells(spark, store, written)
-    assert [tuple(r) for r in cells.read_cells(spark, store).collect()] == [("1", "personal", "name", 99, "a")]
+    assert [tuple(r) for r in cells.read_cells(spark, store).collect()] == [("1", "personal", "name", 99, None, "a")]
     bad = cells.fields_to_cells(df, F.col("id"), [("name", "nope", "name")], 100)
     with pytest.raises(Exception):
         cells.put_cells(spark, store, bad)
     assert cells.read_cells(spark, store).count() == 1
+
+
+def test_later_writes_win_and_folding_keeps_scans(spark, tmp_dir):
+    store, schema = f"{tmp_dir}/store", "row_key string, family string, qualifier string, ts long, seq long, value string"
+    cells.create_store(spark, store, ["f", "g"])
+    versions = [("r", "f", "q", 1, 1, "z"), ("r", "f", "q", 1, 2, "a"), ("r", "f", "Q", 1, 1, "x"), ("r", "g", "q", 5, 9, None), ("r", "g", "q", 4, 10, "old")]
+    for version in versions:
+        cells.put_cells(spark, store, spark.createDataFrame([version], schema))
+    before = cells.scan_cells(cells.read_cells(spark, store)).collect()
+    assert [(r["family"], r["qualifier"], r["value"]) for r in before] == [("f", "Q", "x"), ("f", "q", "a"), ("g", "q", None)]
+    for _ in range(2):
+        cells.fold_cells(spark, store)
+        assert cells.read_cells(spark, store).count() == 3
+        assert cells.scan_cells(cells.read_cells(spark, store)).collect() == before
+    cells.put_cells(spark, store, spark.createDataFrame([("r", "f", "q", 1, 3, "last")], schema))
+    assert cells.scan_cells(cells.read_cells(spark, store)).collect()[1]["value"] == "last"
+    with pytest.raises(Exception, match="undeclared"):
+        cells.put_cells(spark, store, spark.createDataFrame([("r", "h", "q", 1, 1, "x")], schema))

@@ -43,8 +43,9 @@ def test_keyed_update_cases(spark):
 
 def test_named_function(spark):
     c = spark.createDataFrame([change("\tJ1 ", None, upd=" 01-update")] + [(None,) * 9], CHANGE_SCHEMA)
-    c.createOrReplaceTempView("changes_for_test")
-    got = named_function_query(spark, "changes_for_test").collect()
+    views = spark.catalog.listTables()
+    got = named_function_query(spark, c).collect()
+    assert spark.catalog.listTables() == views
     assert [(r["upd_clean"], r["job_id_clean"]) for r in got] == [("01-update", "J1"), (None, None)]
 
 
@@ -119,6 +120,8 @@ def test_call_report_keeps_its_order_over_several_files(spark, tmp_dir):
         found = [(r["call_date"], r["call_beg_tm"], r["assc_id"]) for r in report.collect()]
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        for view in ("r_calls", "r_topics", "r_clients"):
+            spark.catalog.dropTempView(view)
     assert len(found) == 400 and found == sorted(found)
 
 

@@ -144,7 +144,7 @@ def test_reloads_repeat_and_failed_ones_keep_the_old_rows(spark, tmp_dir, layout
         tables.replace_rows(spark, t, failing_rows(spark))
     assert sorted(map(tuple, spark.table(t).collect())) == rows
     assert len(os.listdir(f"{tmp_dir}/{db}")) <= 2
-    assert [x.name for x in spark.catalog.listTables(db)] == ["t"]
+    assert [x.name for x in spark.catalog.listTables(db) if not x.isTemporary] == ["t"]
 
 
 def test_bucketed_loads_keep_other_partitions_and_day_ranges_apart(spark, tmp_dir):
@@ -180,3 +180,21 @@ def test_clone_leaves_the_session_as_it_was_and_brings_views(spark, tmp_dir):
     spark.sql(f"DROP DATABASE {db} CASCADE")
     assert [tuple(r) for r in spark.table(f"{db}_c.a_second").collect()] == [("p", f"{db}.p")]
     assert {t.name for t in spark.catalog.listTables(f"{db}_c") if t.tableType == "VIEW"} == {"a_second", "first_view"}
+
+
+def test_index_refresh_reads_only_changed_files(spark, tmp_dir):
+    db = new_db(spark, tmp_dir)
+    t = tables.create_table(spark, f"{db}.t", SCHEMA, partitioned_by=["y", "m"])
+    rows = [(f"r{i}", i % 31 + 1, 2020, i % 5 + 1) for i in range(200)]
+    tables.overwrite_partitions(spark, t, spark.createDataFrame(rows, SCHEMA), ["y", "m"])
+    index = tables.build_value_index(spark, t, "n", f"{db}.idx")
+    assert tables.refresh_value_index(spark, t, "n", index) == []
+    moved = spark.table(t).where("m = 2").withColumn("n", F.col("n") + 100)
+    tables.overwrite_static_partition(spark, t, moved, {"y": 2020, "m": 2})
+    spark.sql(f"ALTER TABLE {t} DROP PARTITION (y = 2020, m = 3)")
+    changed = tables.refresh_value_index(spark, t, "n", index)
+    assert changed and all("/m=2/" in file for file in changed)
+    anew = tables.build_value_index(spark, t, "n", f"{db}.anew")
+    assert sorted(spark.table(index).collect()) == sorted(spark.table(anew).collect())
+    got = {r["v"] for r in tables.index_lookup(spark, t, index, "n", 129).collect()}
+    assert got == {v for v, n, _, m in rows if n == 29 and m == 2}
