@@ -12,7 +12,6 @@ of the item it is.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.words import Kept
+from stowage.llm.words import Kept, kept_in_worker
 from stowage.session import read_table
 
 WINDOW = 8
@@ -97,12 +96,6 @@ class Templates:
         return hashes
 
 
-@functools.lru_cache(maxsize=1)
-def _templates() -> Templates:
-    """One for each worker process, so that its words are kept from task to task."""
-    return Templates()
-
-
 def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | None):
     """A function for mapInArrow from (id, text) to windows with the words behind their placeholders.
 
@@ -112,7 +105,7 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
     """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = _templates()
+        templates = kept_in_worker(Templates)
         for batch in batches:
             ids, hashes, positions, counts, sizes, numbers, names = [], [], [], [], [], [], []
             for number, text in zip(batch.column(id_name).to_pylist(), batch.column("text")):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stowage.llm.components import connected_components, local_components
 from stowage.llm.groups import in_blocks, numbers, runs, saved, together
+from stowage.llm.words import kept_in_worker
 from stowage.session import read_table
 
 POSITIONS = 40
@@ -100,7 +101,7 @@ def signatures(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each row of ``docs``: doc_id, n_shingles, the set's 128-bit hash and its packed signature."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = kept_in_worker(WordHashes)
         for batch in batches:
             sizes, set_hashes, packed = [], [], []
             for text in batch.column("text"):
@@ -164,7 +165,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, likeness: Likeness) -> D
     """Links (a, b) that connect what the exact similarity of whole shingle sets connects in each group."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = kept_in_worker(WordHashes)
         for batch in batches:
             shingles = [shingle_set(t.as_py(), likeness.words, hashes).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(

@@ -9,7 +9,6 @@ length, and the rank tells the pattern, the use and the place.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stowage.llm.cutting_stock import patterns
 from stowage.llm.groups import saved
-from stowage.llm.words import Kept, pieces_of, read_definition, white_space_words
+from stowage.llm.words import Kept, Pieces, kept_in_worker, read_definition, white_space_words
 from stowage.session import read_table
 
 LENGTH_STEP = 8
@@ -33,7 +32,7 @@ class WordIds:
     """The ids of a text as little-endian 32-bit numbers, under a JSON tokenizer file's text ``definition``."""
 
     def __init__(self, definition: str):
-        pieces = pieces_of(definition)
+        pieces = Pieces(definition)
         tokens = pieces.tokenizer.model.tokenize
         special = lambda number: number.to_bytes(4, "little")
         in_piece = Kept(lambda piece: b"".join([t.id.to_bytes(4, "little") for t in tokens(piece)]))
@@ -43,18 +42,12 @@ class WordIds:
         return b"".join(map(self.in_word.__getitem__, white_space_words(text)))
 
 
-@functools.lru_cache(maxsize=2)
-def _word_ids(definition: str) -> WordIds:
-    """One for each worker process, so that its words are kept from task to task."""
-    return WordIds(definition)
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int) -> DataFrame:
     """The ids of each document and the end id, cut at every ``length``: doc_id, start, length, ids_crc32, doc_tokens."""
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = _word_ids(definition.value), np.array([end_id], "<u4").tobytes()
+        ids_of, end = kept_in_worker(WordIds, definition.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

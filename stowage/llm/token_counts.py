@@ -8,7 +8,6 @@ symbols less the number of merges, and no token ids are looked up.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import os
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.words import Kept, pieces_of, read_definition, white_space_words
+from stowage.llm.words import Kept, Pieces, kept_in_worker, read_definition, white_space_words
 from stowage.session import read_table
 
 WORDS_KEPT = 700_000
@@ -33,7 +32,7 @@ class MergeCounter:
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(merges)}
         self.end = model.get("end_of_word_suffix") or ""
-        self.pieces = pieces_of(definition)
+        self.pieces = Pieces(definition)
         self.in_piece = Kept(self.merged_length)
         self.in_word = Kept(lambda word: sum(self.pieces.of(word, self.in_piece.__getitem__, lambda _: 1)), WORDS_KEPT)
 
@@ -69,12 +68,6 @@ class MergeCounter:
         return length - merges
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(definition: str) -> MergeCounter:
-    """One counter for each worker process, so that its words are kept from task to task."""
-    return MergeCounter(definition)
-
-
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_bytes, n_tokens and over_limit (n_tokens > limit).
 
@@ -86,7 +79,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(definition.value)
+        counter = kept_in_worker(MergeCounter, definition.value)
         for batch in batches:
             text = batch.column("text").fill_null("")
             tokens = pa.array([counter(t.as_py()) for t in text], pa.int64())

@@ -1,5 +1,7 @@
 """Graded toxicity of documents by cumulative-link ordinal regression on the words they hold.
 
+Features are words and their beginnings, so that all forms of a word count together.
+
 Grades are ordered: 0 for clean documents, and three grades of toxic ones. One set of
 word weights serves all thresholds: the probability of a grade above k is
 sigmoid(weights . words - threshold k). The severity of a document is its expected
@@ -22,22 +24,26 @@ from pyspark.sql import functions as F
 
 from stowage.llm.groups import saved
 from stowage.llm.labelled import adam, labelled_sample, sigmoid
-from stowage.llm.words import Kept
+from stowage.llm.words import Kept, kept_in_worker
 from stowage.session import read_table
 
 SAMPLED = 4000
 WORDS_USED = 1000
+TELLING = 3  # standard errors between a feature's log odds ratio and none
+BEGINNINGS = range(4, 8)
 GRADES = 3
 MARKS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»„“”‘’…–—¿¡"
 
 
-def _plain(word: str) -> str:
-    return word.strip(MARKS).lower()
+def features_of(word: str) -> list[str]:
+    """The word without marks and, if it is longer, its first four to seven characters."""
+    plain = word.strip(MARKS).lower()
+    return [plain, *(plain[:n] + "*" for n in BEGINNINGS if len(plain) > n)] if plain else []
 
 
 @dataclass
 class OrdinalModel:
-    """Weights of words and the thresholds between grades."""
+    """Weights of words and their beginnings, and the thresholds between grades."""
 
     words: dict[str, int]
     weights: np.ndarray
@@ -49,14 +55,20 @@ class OrdinalModel:
 
 
 def word_features(texts: Iterable[str | None], place: Kept, size: int) -> np.ndarray:
-    """log(1 + count) of the known words in each whole text; ``place`` gives a word's column or None."""
+    """log(1 + count) of the known features in each whole text; ``place`` gives the columns of a word's features."""
     found = np.zeros((len(texts), size), np.float32)
     for row, text in enumerate(texts):
         counts = Counter(map(place.__getitem__, (text or "").split()))
-        counts.pop(None, None)
-        if counts:
-            found[row, list(counts)] = np.log1p(list(counts.values()))
-    return found
+        for columns, count in counts.items():
+            for column in columns:
+                found[row, column] += count
+    return np.log1p(found, out=found)
+
+
+def _columns(features: tuple[str, ...]) -> Kept:
+    """For each word, the places of its features in ``features``."""
+    place = {feature: i for i, feature in enumerate(features)}
+    return Kept(lambda word: tuple(place[f] for f in features_of(word) if f in place))
 
 
 def fit_ordinal(features: np.ndarray, grades: np.ndarray, weight: np.ndarray, penalty: float = 3e-5) -> tuple:
@@ -102,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED) ->
     def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label, text in zip(batch.column("label"), batch.column("text")):
-                words = pa.array(set(map(_plain, (text.as_py() or "").split())) - {""}, pa.string())
+                words = pa.array({f for w in set((text.as_py() or "").split()) for f in features_of(w)}, pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [words, pa.array(np.full(len(words), label.as_py(), np.int32))], names=["word", "label"]
                 )
@@ -115,14 +127,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED) ->
     odds = F.log(toxic / (sizes[1] + 1 - toxic)) - F.log(clean / (sizes[0] + 1 - clean))
     telling = (
         sample.mapInArrow(distinct_words, "word string, label int").groupBy("word")
-        .agg((odds / F.sqrt(1 / toxic + 1 / clean)).alias("z")).where(F.abs("z") >= 3)
+        .agg((odds / F.sqrt(1 / toxic + 1 / clean)).alias("z")).where(F.abs("z") >= TELLING)
         .orderBy(F.abs("z").desc(), "word").limit(WORDS_USED).collect()
     )
     words = {r.word: i for i, r in enumerate(telling)}
     marks = np.array([r.z > 0 for r in telling], bool)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = Kept(lambda word: words.get(_plain(word)))
+        place = _columns(tuple(words))
         for batch in batches:
             rows = word_features(batch.column("text").to_pylist(), place, len(words))
             yield pa.RecordBatch.from_arrays(
@@ -175,7 +187,7 @@ def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
 def _scored(batches: Iterable[pa.RecordBatch], model: OrdinalModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Parts of the batches, with the probabilities of a grade above each threshold for their texts."""
-    place = Kept(lambda word: model.words.get(_plain(word)))
+    place = kept_in_worker(_columns, tuple(model.words))
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 import unicodedata
 from collections.abc import Callable, Iterable
@@ -82,9 +81,20 @@ class Kept(dict):
         return value
 
 
-@functools.lru_cache(maxsize=2)
-def pieces_of(definition: str) -> Pieces:
-    return Pieces(definition)
+_in_worker: dict[tuple, object] = {}
+
+
+def kept_in_worker(make: Callable, *arguments) -> object:
+    """``make(*arguments)``, kept in this worker process from task to task until another operator keeps something.
+
+    Workers outlive the jobs of one operator. Without this, each of them would go on
+    holding the words of all operators that ever ran in it.
+    """
+    key = (make, *arguments)
+    if key not in _in_worker:
+        _in_worker.clear()
+        _in_worker[key] = make(*arguments)
+    return _in_worker[key]
 
 
 def read_definition(path: str) -> str:
