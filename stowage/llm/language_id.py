@@ -13,7 +13,6 @@ one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ PLACES = 2**14
 SAMPLED = 2000
 LANDMARKS = 400
 SLICE = 1_000_000
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -129,7 +127,7 @@ def predicted_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
                 texts = [t.as_py() or "" for t in part.column("text")]
-                known = np.array([len(languages) > 1 and LETTER.search(t) is not None for t in texts])
+                known = np.array([len(languages) > 1 and any(map(str.isalpha, t)) for t in texts])
                 best, score = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
                 if known.any():
                     values = shared.value.scores(np.stack([present_grams(t) for t, k in zip(texts, known) if k]))

@@ -18,7 +18,7 @@ def test_kernel_counts_shared_grams():
 def test_odd_rows(spark):
     rows = [(i, "das ist ein haus und der garten " * (i % 3 + 1), "de") for i in range(40)]
     rows += [(i + 40, "the house is by the garden with trees " * (i % 3 + 1), "en") for i in range(40)]
-    rows += [(100, None, "en"), (101, "", "de"), (102, "12 % !", None), (None, "the trees", "en"), (103, "der garten", None), (103, "der garten", None)]
+    rows += [(100, None, "en"), (101, "", "de"), (102, "12 % ½ ² Ⅷ ① !", None), (None, "the trees", "en"), (103, "der garten", None), (103, "der garten", None)]
     df = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, lang string, score double")
     found = predicted_languages(df, learn_languages(df, F.lit(True))).collect()
     by_id = {r.doc_id: r for r in found}
