@@ -25,7 +25,7 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
     measures = []
     for column, kind in table.dtypes:
         value = F.col(f"`{column}`")
-        sketch = F.hll_sketch_agg(value.cast("string"), F.lit(14))
+        sketch = F.hll_sketch_agg(F.concat(F.lit("="), value.cast("string")), F.lit(14))  # it leaves out empty texts
         padded = F.count_if(strip(value) != value) if kind == "string" else F.lit(None).cast("long")
         measures.append(F.struct(
             F.lit(name.lower()).alias("table_name"), F.lit(column.lower()).alias("column_name"),

@@ -129,7 +129,7 @@ def test_approximate_statistics_within_bounds(spark, duck, small_dir):
 def test_column_profile(spark, small_dir, duck):
     rows = {(r["table_name"], r["column_name"]): r for r in profile.warehouse_profile_job(spark, small_dir).collect()}
     assert len({t for t, _ in rows}) == 12
-    for table, column in (("flights", "tailnum"), ("calls", "call_date"), ("calls", "assc_id"), ("web_log", "received_at")):
+    for table, column in rows:
         total, nulls, distinct = duck.execute(
             f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
         ).fetchone()
