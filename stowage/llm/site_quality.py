@@ -28,6 +28,7 @@ KINDS = np.zeros((256, len(MARKS)))
 for _place, _marks in enumerate(MARKS):
     KINDS[list(_marks), _place] = 1
 CERTAIN = 1e-4
+LEAST_STRENGTH = 1e-3  # so that a document alone on its site is judged by what is expected there
 
 
 def text_shape(text: str | None) -> np.ndarray:
@@ -96,31 +97,37 @@ def _log_odds(share: Column) -> Column:
 
 
 def _with_site_means(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Adds ``expected``: what the other documents of the row's site, host and the whole corpus lead to expect."""
-    overall = F.broadcast(rows.agg(F.coalesce(F.avg("evidence"), F.lit(0.5)).alias("overall")))
-    rows = rows.crossJoin(overall).withColumn("expected", F.col("overall"))  # one row beside each
-    for depth in range(1, len(levels) + 1):
-        keys = list(levels[:depth])
-        sites = rows.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("site_rows"), F.sum("evidence").alias("site_sum"), F.var_pop("evidence").alias("within"),
-        )
-        mean = F.col("site_sum") / F.col("site_rows")
-        spread = sites.agg(
-            (F.sum(F.col("within") * F.col("site_rows")) / F.sum("site_rows")).alias("noise"),
-            (F.sum(mean**2 * F.col("site_rows")) / F.sum("site_rows")
-             - (F.sum("site_sum") / F.sum("site_rows")) ** 2).alias("between"),
-            (F.count(F.lit(1)) / F.sum("site_rows")).alias("sites_per_row"),
+    """Adds ``expected``: what the other documents of the row's site, host and the whole corpus lead to expect.
+
+    Documents are totalled once, by their full path. Hosts and the corpus are totals of
+    these totals, and each document meets only the finished row of its path.
+    """
+    names = list(levels)
+    sites = saved(rows.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("evidence").alias("total"), F.sum(F.col("evidence") ** 2).alias("squares"),
+    ), "quality-sites")
+    totals = [F.sum(c).alias(c) for c in ("rows", "total", "squares")]
+    overall = sites.agg(F.coalesce(F.try_divide(F.sum("total"), F.sum("rows")), F.lit(0.5)).alias("overall"))
+    found = sites.select(*names).crossJoin(F.broadcast(overall))  # one row beside each
+    for depth in range(1, len(names) + 1):
+        level = sites.groupBy(*names[:depth]).agg(*totals)
+        between_sites = F.sum(F.col("total") ** 2 / F.col("rows"))
+        spread = level.agg(
+            (F.greatest(F.sum("squares") - between_sites, F.lit(0.0)) / F.sum("rows")).alias("noise"),
+            (between_sites / F.sum("rows") - (F.sum("total") / F.sum("rows")) ** 2).alias("between"),
+            (F.count(F.lit(1)) / F.sum("rows")).alias("sites_per_row"),
         )
         # The number of documents after which a site's own mean counts as much as what is expected of it.
         apart = F.greatest(F.col("between") - F.col("noise") * F.col("sites_per_row"), F.col("noise") * 1e-4)
-        strength = F.coalesce(F.try_divide(F.col("noise"), apart), F.lit(1.0))
-        sites = sites.drop("within").crossJoin(F.broadcast(spread.select(strength.alias("strength"))))
-        others = F.col("site_sum") - F.col("evidence") + F.col("strength") * F.col("expected")
-        rows = (
-            rows.join(sites, keys)
-            .withColumn("expected", others / (F.col("site_rows") - 1 + F.col("strength")))
-            .drop("site_rows", "site_sum", "strength")
-        )
+        strength = F.greatest(F.coalesce(F.try_divide(F.col("noise"), apart), F.lit(1.0)), F.lit(LEAST_STRENGTH))
+        level = level.drop("squares").crossJoin(F.broadcast(spread.select(strength.alias(f"strength_{depth}"))))
+        level = level.withColumnsRenamed({"rows": f"rows_{depth}", "total": f"total_{depth}"})
+        found = found.join(level, names[:depth])
+    rows = rows.join(found, names).withColumn("expected", F.col("overall"))
+    for depth in range(1, len(names) + 1):
+        strength = F.col(f"strength_{depth}")
+        others = F.col(f"total_{depth}") - F.col("evidence") + strength * F.col("expected")
+        rows = rows.withColumn("expected", others / (F.col(f"rows_{depth}") - 1 + strength))
     return rows
 
 
@@ -131,7 +138,8 @@ def site_quality(docs: DataFrame, model: QualityModel, levels: Sequence[str] = (
     evidence is the probability of good quality by the text alone, expected the one by
     the other documents of its site, and quality combines both; documents with a
     quality of at least one half are kept. Rows without a host or path part share
-    one unnamed site. A null text is judged as an empty one. Other columns are ignored.
+    one unnamed site. A null text is judged as an empty one, and a repeated row counts
+    as a further document of its site. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [f"level_{i}" for i in range(len(levels))]

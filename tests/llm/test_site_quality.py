@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stowage.llm.site_quality import fit_quality, site_quality
+from stowage.llm.site_quality import LEAST_STRENGTH, _with_site_means, fit_quality, site_quality
 from stowage.session import read_table
 
 SCHEMA = "doc_id long, text string, source string, lang string"
@@ -42,6 +42,32 @@ def test_odd_rows(spark):
     assert site_quality(df.limit(0), none).count() == 0
 
 
+def judged_one_by_one(evidence, paths, levels):
+    """What the other documents lead to expect of each, worked out from the lists of its site and host."""
+    expected = np.full(len(evidence), evidence.mean())
+    for depth in range(1, levels + 1):
+        sites = [evidence[[q[:depth] == p[:depth] for q in paths]] for p in paths]
+        noise = np.mean([s.var() for s in sites])
+        apart = np.var([s.mean() for s in sites]) - noise * len({p[:depth] for p in paths}) / len(paths)
+        strength = max(noise / max(apart, noise * 1e-4), LEAST_STRENGTH)
+        expected = np.array([(s.sum() - e + strength * x) / (len(s) - 1 + strength) for s, e, x in zip(sites, evidence, expected)])
+    return expected
+
+
+def test_site_means_equal_plain_ones_with_a_third_of_all_documents_on_one_host(spark):
+    draw = np.random.default_rng(5)
+    paths = [("big" if draw.random() < 0.33 else f"h{draw.integers(40)}", f"p{draw.integers(4)}") for _ in range(500)]
+    evidence = draw.random(500)
+    rows = spark.createDataFrame([(i, *p, float(e)) for i, (p, e) in enumerate(zip(paths, evidence))], "doc_id long, a string, b string, evidence double")
+    found = [r.expected for r in _with_site_means(rows, ["a", "b"]).orderBy("doc_id").collect()]
+    assert np.allclose(found, judged_one_by_one(evidence, paths, 2))
+
+
+def test_documents_alone_on_their_sites(spark):
+    rows = spark.createDataFrame([(i, f"h{i}", i / 10) for i in range(10)], "doc_id long, a string, evidence double")
+    assert np.allclose([r.expected for r in _with_site_means(rows, ["a"]).collect()], 0.45)
+
+
 def test_held_out_documents(spark, data_root):
     docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     model = fit_quality(docs, labels.where("doc_id % 3 > 0"))
