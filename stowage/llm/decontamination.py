@@ -7,7 +7,8 @@ are compared: along one copy of an item, each name or unit has to be replaced by
 same word everywhere, or the windows that hold it are only a likeness of form. Numbers
 may be equal by chance, so equal ones may become different. Windows that repeat the
 item's own words always count, and a long run of them is a match however small a part
-of the item it is.
+of the item it is. Items of a few words are looked for word by word, as whole lines or
+sentences.
 """
 
 from __future__ import annotations
@@ -82,6 +83,22 @@ class Templates:
         named = (coded & np.uint64(1) > 0) & ~starts & (kind > UNIT)
         return words, np.where(named, NAME, kind)
 
+    def with_ends(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Words and hashes as from ``of``, names kept, and whether a line or sentence ends before each word and the end.
+
+        Marks that stand alone, such as dashes and table borders, part sentences too.
+        """
+        lines = [line.split() for line in text.splitlines()]
+        words = [word for line in lines for word in line]
+        coded = np.fromiter(map(self.template_word.__getitem__, words), np.uint64, len(words))
+        ends = np.zeros(len(words) + 1, int)
+        ends[np.cumsum([0, *map(len, lines)])] = 1
+        ends[1:] |= (coded & np.uint64(2) > 0) | (coded == 0)
+        used = np.flatnonzero(coded)
+        apart = np.ones(len(used) + 1, bool)
+        apart[1:-1] = np.diff(np.cumsum(ends)[used]) > 0
+        return [words[i] for i in used.tolist()], coded[used] >> np.uint64(2), apart
+
     @staticmethod
     def windows(template: np.ndarray, width: int) -> np.ndarray:
         """A hash of each ``width`` template words in a row, from the hashes of two shorter windows each."""
@@ -109,12 +126,19 @@ def _window_rows(id_name: str, widths: list[int] | None, known: np.ndarray | Non
         for batch in batches:
             ids, hashes, positions, counts, sizes, numbers, names = [], [], [], [], [], [], []
             for number, text in zip(batch.column(id_name).to_pylist(), batch.column("text")):
-                words, template = templates.of(text.as_py() or "")
-                for width in widths or [min(WINDOW, len(words))]:
-                    window = templates.windows(template, width) if width >= LEAST_WORDS else np.empty(0, np.uint64)
+                text = text.as_py() or ""
+                all_words, all_templates = templates.of(text)
+                few = ()
+                for width in widths or [min(WINDOW, len(all_words))]:
+                    words, template = all_words, all_templates
+                    if width < LEAST_WORDS:
+                        words, template, apart = few = few or templates.with_ends(text)
+                    window = templates.windows(template, width) if width else np.empty(0, np.uint64)
                     found = np.arange(len(window))
+                    if width < LEAST_WORDS:
+                        found = found[apart[: len(window)] & apart[width:][: len(window)]]
                     if known is not None:
-                        found = np.flatnonzero(known[window >> np.uint64(64 - FILTER_BITS)])
+                        found = found[known[window[found] >> np.uint64(64 - FILTER_BITS)]]
                     for at in found.tolist():
                         behind = (np.flatnonzero(template[at : at + width] <= UNIT) + at).tolist()
                         slots = [(template[i] == NUMBER, EDGES.sub("", words[i]).lower()) for i in behind]
@@ -142,8 +166,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     words in a row, unchanged. covered is the share of the windows in both cases.
     A window counts if it repeats the item's own words, or if each of its names and
     units is replaced by one word along the whole copy of the item. Items with fewer
-    than five words are too short to tell from other text and match nothing, nor do
-    null texts or rows without an id.
+    than five words are too short to tell from other text by a part or by their form:
+    they match where all their words stand as a line or sentence of their own, in
+    either case of letters. Texts without words, null texts and rows without an id
+    match nothing. Repeated rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     item_windows = items.mapInArrow(*_window_rows("item_id", None, None)).dropDuplicates(["item_id", "hash", "position"])
@@ -157,14 +183,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
         "doc_id", "hash", F.col("position").alias("at"), F.col("numbers").alias("doc_numbers"), F.col("names").alias("doc_names")
     )
     verbatim = (F.col("numbers") == F.col("doc_numbers")) & (F.col("names") == F.col("doc_names"))
+
+    def alike(names):
+        return (F.col("width") >= LEAST_WORDS) & ~F.arrays_overlap(names, "inconsistent")
+
     more = VERBATIM_WORDS - WINDOW  # windows after the first in a run of so many words
     copies = (
         doc_windows.join(item_windows, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("position")).alias("shift"))
         .agg(F.collect_set(F.struct("position", verbatim.alias("verbatim"), "names")).alias("found"), F.first("windows").alias("windows"),
+             F.first("width").alias("width"),
              F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("names", "doc_names")))).alias("replaced"))
         .withColumn("replaced", F.sort_array("replaced.names"))  # a name is in it once for each word that replaces it
         .withColumn("inconsistent", F.filter("replaced", lambda name, i: name == F.get("replaced", i + 1)))
-        .withColumn("found", F.filter("found", lambda w: w["verbatim"] | ~F.arrays_overlap(w["names"], "inconsistent")))
+        .withColumn("found", F.filter("found", lambda w: w["verbatim"] | alike(w["names"])))
         .withColumn("verbatim", F.array_sort(F.array_distinct(F.filter("found", lambda w: w["verbatim"])["position"])))
         .withColumn("runs", F.transform("verbatim", lambda at, i: F.get("verbatim", i + more) == at + more))
     )

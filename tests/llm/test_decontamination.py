@@ -54,6 +54,19 @@ def test_short_items_with_many_lone_marks_are_caught(spark):
     assert found(benchmark_matches(docs, spark.createDataFrame([(1, sum_of_six)], ITEMS))) == {(1, 1)}
 
 
+def test_items_of_a_few_words_are_caught_as_lines_or_sentences(spark):
+    items = spark.createDataFrame(
+        [(1, "Define photosynthesis briefly please"), (2, "What is 12 km?"), (3, "Stop! Go on"), (4, "Entropy"), (5, "..."), (6, "")], ITEMS
+    )
+    docs = spark.createDataFrame([
+        (1, "Some text.\nDefine photosynthesis briefly please\nMore text"), (2, "First question: define photosynthesis briefly, please."),
+        (3, "They had to define photosynthesis briefly please and go"), (4, "So. What is 12 km? It is far."), (5, "So. What is 13 km? What is 12 mi?"),
+        (6, "| Entropy |\n| Heat |"), (7, "Entropy grows. They said: stop! go on."), (8, "... \n\n"), (9, "What is\n12 km?"),
+        (10, "word " * 200_000 + ". Entropy"), (10, "word " * 200_000 + ". Entropy"), (11, "Heat and\nentropy"),
+    ], DOCS)
+    assert found(benchmark_matches(docs, items)) == {(1, 1), (2, 1), (4, 2), (6, 4), (7, 3), (9, 2), (10, 4), (11, 4)}
+
+
 def test_passages_put_into_documents(spark, data_root):
     docs, items = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("documents", "benchmark"))
     texts = {r.item_id: r.text for r in items.collect()}
