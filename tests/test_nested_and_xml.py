@@ -1,5 +1,7 @@
+import random
+
 from stowage.sources.nested_text import PERSON_FIELDS, decode_fields, nested_field_values
-from stowage.sources.xml_records import xml_to_columns
+from stowage.sources.xml_records import read_nested_records, records_to_columns, xml_to_columns
 
 
 def decode(spark, lines):
@@ -66,3 +68,33 @@ def test_positional_fields_keep_blank_lines(spark, tmp_dir):
         f.write('a"b"c\n\nonly\n"lead"\n')
     rows = [tuple(r) for r in read_positional(spark, tmp_dir, '"', 3).collect()]
     assert sorted(rows, key=str) == sorted([("a", "b", "c"), ("", None, None), ("only", None, None), ("", "lead", "")], key=str)
+
+
+def test_records_inside_records_across_splits(spark, tmp_dir):
+    # Made-up XML: empty records, records inside others to any depth, a longer tag and a ">" inside an attribute.
+    draw, expected = random.Random(6), []
+
+    def element(n, depth):
+        if draw.random() < 0.2:
+            return "<item/>" if depth else "<item  note='a > b' />", 0
+        inner = [element(n, depth + 1) for _ in range(draw.choice((0, 0, 1, 2)) if depth < 4 else 0)]
+        children = [f"<id>{n if not depth else -1}</id>", *(text for text, _ in inner)]
+        draw.shuffle(children)
+        return f"<item at='{depth}/'>\n{''.join(children)}<items>x</items></item>", len(inner) + sum(count for _, count in inner)
+
+    for file in range(2):
+        with open(f"{tmp_dir}/{file}.xml", "w") as f:
+            f.write("<items><item_note/>")
+            for n in range(300):
+                text, inner = element(n, 0)
+                f.write(text + "\n")
+                expected.append((None if text.endswith("/>") else n, inner))
+            f.write("</items>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        records = read_nested_records(spark, tmp_dir, "item")
+        rows = records_to_columns(records, "id int", keep=["inner_records"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(((r.id, r.inner_records) for r in rows), key=str) == sorted(expected, key=str)

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from stowage.plans import calls, drivers, flight_tables, flights, orders, profile, schedule, trainers, weblogs
+from stowage.plans import calls, drivers, flight_tables, flights, integrity, orders, profile, schedule, trainers, weblogs
 
 CASES = [
     (flights.carrier_month_delays_job, flights.CARRIER_MONTH_DELAYS_SQL),
@@ -55,6 +55,7 @@ CASES = [
     (calls.repeat_contacts_job, calls.REPEAT_CONTACTS_SQL),
     (weblogs.visitor_sessions_job, weblogs.VISITOR_SESSIONS_SQL),
     (trainers.trainer_history_job, trainers.TRAINER_HISTORY_SQL),
+    (integrity.warehouse_integrity_job, integrity.WAREHOUSE_INTEGRITY_SQL),
 ]
 
 
