@@ -22,12 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"))
-        larger = both.where("low > high").join(least, "high").select(F.col("low").alias("a"), F.col("least").alias("b"))
-        edges = _downward(larger)
-        least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        smaller = edges.join(least, "high").select(F.col("low").alias("a"), F.col("least").alias("b"))
-        edges = _downward(smaller.union(least.toDF("a", "b"))).checkpoint()
+        least = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"), F.count("low").alias("links"))
+        edges = _downward(_handed_over(both.where("low > high"), least, state[0]))
+        least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("low").alias("links"))
+        smaller = _handed_over(edges, least, state[0])
+        edges = _downward(smaller.union(least.select("high", "least"))).checkpoint()
         before, state = state, _state(edges)
         if state == before:
             break
@@ -35,6 +34,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("component", "component").distinct())
 
 
+def _handed_over(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """A link (a, b) for each of ``edges`` (high, low): from low to the least neighbour of high.
+
+    ``least`` has the number of links of each node, and ``total`` is at least half their
+    sum. So fewer than 2000 nodes have more than a thousandth of ``total``, however large
+    the graph is. These are broadcast, and their links stay where they are; by a shuffle,
+    all links of the centre of a large group would meet in one task.
+    """
+    busy = F.col("links") > total / 1000
+    centres = F.broadcast(least.where(busy))
+    others = edges.join(centres, "high", "left_anti").join(least.where(~busy), "high")
+    return edges.join(centres, "high").union(others).select(F.col("low").alias("a"), F.col("least").alias("b"))
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Distinct links with the larger node first."""
     return (
