@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.session import shared_dir
@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"), F.count("low").alias("links"))
-        edges = _downward(_handed_over(both.where("low > high"), least, state[0]))
-        least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("low").alias("links"))
+        least = _neighbours(both, F.least(F.min("low"), F.first("high")))
+        edges = _downward(_handed_over(both.where("low > high"), least, state[0])).checkpoint()
+        least = _neighbours(edges, F.min("low"))
         smaller = _handed_over(edges, least, state[0])
         edges = _downward(smaller.union(least.select("high", "least"))).checkpoint()
         before, state = state, _state(edges)
@@ -34,6 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("component", "component").distinct())
 
 
+def _neighbours(edges: DataFrame, least: Column) -> DataFrame:
+    """(high, least, links) for each node ``high``; written, as each of the joins that follow reads it."""
+    return edges.groupBy("high").agg(least.alias("least"), F.count("low").alias("links")).checkpoint()
+
+
 def _handed_over(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
     """A link (a, b) for each of ``edges`` (high, low): from low to the least neighbour of high.
 
