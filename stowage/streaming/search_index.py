@@ -15,10 +15,11 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stowage.operators.folders import exists
 from stowage.sources.access_log import utc_date, with_parsed_log
@@ -31,20 +32,28 @@ SCHEMAS = {
     "terms": "field string, term string, events bigint, batch bigint, day date",
 }
 MOST_SMALL_FILES = 8
+ROWS_PER_FILE = 1_000_000
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """The row of each event id that arrived first; of rows that arrived together, the one with the smallest line."""
+    """The row of each event id that arrived first; of rows that arrived together, the one with the smallest line.
 
-    def first(key: tuple, batches: Iterable[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-        if not seen.exists:
-            seen.update((True,))
-            rows = pd.concat([rows for rows in batches if len(rows)])
-            yield rows.sort_values(["received_at", "line"]).head(1)
+    Each micro-batch is first brought down to one row for an event id, so that it doesn't
+    matter which of its rows the deduplication sees first. Only the ids stay in the state.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            order = pc.sort_indices(rows, [("received_at", "ascending"), ("line", "ascending")])
+            ranked = pa.table({"event_id": rows["event_id"].take(order), "rank": np.arange(len(order))})
+            first = order.take(ranked.group_by("event_id").aggregate([("rank", "min")])["rank_min"])
+            kept = np.zeros(len(order), dtype=bool)
+            kept[first.to_numpy()] = True
+            yield from rows.filter(pa.array(kept)).to_batches()
 
-    return stream.groupBy("event_id").applyInPandasWithState(
-        first, WEB_LOG_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    rows = stream.select("event_id", "received_at", "line").repartition("event_id")
+    return rows.mapInArrow(first_of_each, WEB_LOG_SCHEMA).dropDuplicates(["event_id"])
 
 
 def read_index(spark: SparkSession, index: str, part: str) -> DataFrame:
@@ -53,14 +62,14 @@ def read_index(spark: SparkSession, index: str, part: str) -> DataFrame:
 
 
 def merge_small_files(spark: SparkSession, index: str, days: list, most: int = MOST_SMALL_FILES) -> list:
-    """Merge the files of those ``days`` that have more than ``most`` of them from single micro-batches; returns these days.
+    """Merge the files of those ``days`` that have files of more than ``most`` single micro-batches; returns these days.
 
     A day's old files stay readable until its new ones are complete.
     """
     postings = read_index(spark, index, "postings").where(F.col("day").isin(days))
     files = postings.groupBy("day", F.col("_metadata.file_path").alias("file"))
-    files = files.agg((F.min("batch") == F.max("batch")).alias("small")).where("small")
-    days = [r["day"] for r in files.groupBy("day").count().where(F.col("count") > most).collect()]
+    files = files.agg(F.min("batch").alias("batch"), F.max("batch").alias("last")).where("batch = last")
+    days = [r["day"] for r in files.groupBy("day").agg(F.count_distinct("batch").alias("n")).where(F.col("n") > most).collect()]
     if days:
         for part, order in (("terms", TERM), ("postings", [*TERM, "event_id"])):
             rows = read_index(spark, index, part).where(F.col("day").isin(days))
@@ -72,25 +81,30 @@ def merge_small_files(spark: SparkSession, index: str, days: list, most: int = M
     return days
 
 
-def add_events(events: DataFrame, index: str, batch_id: int, files: int = 1) -> list:
-    """Add log events that the index doesn't have yet, in at most ``files`` files a day, and return the days they arrived on.
+def add_events(events: DataFrame, index: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE) -> list:
+    """Add log events that the index doesn't have yet and return the days they arrived on.
 
+    A day gets one file, or several written at once where it has more than ``rows_per_file`` postings.
     What is there of this micro-batch, from a run that stopped before it was done, is not added again.
     """
     spark = events.sparkSession
-    parsed = with_parsed_log(events, typed=None, raw="g").where(F.col("g").isNotNull())
-    parsed = parsed.select("event_id", utc_date(F.col("received_at")).alias("day"), postings_array(F.col("g")).alias("terms"))
+    parsed = with_parsed_log(events, typed=None, raw="g")
+    # Through explode, the filters below can't be moved to the lines, where each would match them anew.
+    parsed = parsed.select("event_id", utc_date(F.col("received_at")).alias("day"), F.explode(F.array("g")).alias("g"))
+    parsed = parsed.where(F.col("g").isNotNull()).select("event_id", "day", postings_array(F.col("g")).alias("terms"))
     postings = parsed.select("event_id", "day", F.inline("terms"), F.lit(batch_id).cast("long").alias("batch")).persist()
     terms = postings.groupBy(*TERM, "day", "batch").agg(F.count(F.lit(1)).alias("events"))
     try:
-        days = [r["day"] for r in postings.select("day").distinct().collect()]
+        sizes = {r["day"]: r["count"] for r in postings.groupBy("day").count().collect()}
+        days, files = list(sizes), -(-max(sizes.values(), default=0) // rows_per_file)
         for part, rows in (("postings", postings), ("terms", terms)):
             path = f"{index}/{part}"
             present = exists(spark, path) and not read_index(spark, index, part).where(
                 F.col("day").isin(days) & (F.col("batch") == batch_id)
             ).isEmpty()
             if days and not present:
-                rows.coalesce(files).write.mode("append").partitionBy("day").parquet(path)
+                rows = rows.repartition(files * len(days), "day", F.pmod(F.xxhash64(*TERM), F.lit(files)))
+                rows.write.mode("append").partitionBy("day").parquet(path)
     finally:
         postings.unpersist()
     return days

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.streaming import search_index
+from stowage.streaming import feeds, search_index
 from stowage.streaming.feeds import WEB_LOG_SCHEMA
 
 ARRIVALS = 7
@@ -68,6 +68,29 @@ def test_searches(spark, indexed):
         search_index.find_events(spark, f"{base}/index", [])
 
 
+def test_first_arrivals_take_no_python_call_for_each_event(spark, tmp_dir):
+    """Made-up rows: many events with one replay each, whose first line isn't the first one in the file."""
+    at = F.timestamp_seconds(F.lit(1706745600) + F.col("id") % 2)
+    rows = spark.range(200_000).select((F.col("id") / 2).cast("long").alias("event_id"), at.alias("received_at"),
+                                       F.concat(F.lit("line "), F.col("id") % 2).alias("line"))
+    rows.orderBy(F.desc("received_at")).coalesce(1).write.parquet(f"{tmp_dir}/feed")
+    stream = search_index.first_arrivals(feeds.read_feed(spark, f"{tmp_dir}/feed", WEB_LOG_SCHEMA))
+    assert "FlatMapGroupsInPandas" not in stream._jdf.queryExecution().analyzed().toString()
+    feeds.await_all(feeds.land(stream, f"{tmp_dir}/first", f"{tmp_dir}/checkpoint"))
+    first = spark.read.parquet(f"{tmp_dir}/first")
+    assert first.count() == first.select("event_id").distinct().count() == 100_000
+    assert [r["line"] for r in first.select("line").distinct().collect()] == ["line 0"]
+
+
+def test_a_large_day_gets_several_files(spark, tmp_dir):
+    line = 'host - - [01/Feb/2024:00:00:00 +0000] "GET /a HTTP/1.1" 200 1'  # made up
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 2, 1), line) for i in range(50)], WEB_LOG_SCHEMA)
+    search_index.add_events(rows, tmp_dir, 0, rows_per_file=50)
+    assert 1 < len(glob.glob(f"{tmp_dir}/postings/day=*/*.parquet")) <= 4
+    assert search_index.merge_small_files(spark, tmp_dir, [dt.date(2024, 2, 1)], most=1) == []
+    assert search_index.term_counts(spark, tmp_dir).where("events = 50").count() == 4
+
+
 def test_a_repeated_batch_is_added_once(spark, tmp_dir):
     line = 'host - - [01/Feb/2024:00:00:00 +0000] "GET /a HTTP/1.1" 200 1'  # made up
     rows = spark.createDataFrame([(1, dt.datetime(2024, 2, 1), line)], WEB_LOG_SCHEMA)
