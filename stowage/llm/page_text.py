@@ -60,7 +60,7 @@ IMPLIED_ENDS = {
 }
 DEEPEST = 200
 MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that one cell can span
-PADDING, PADDING_SHARE = 200_000, 16
+BATCH_CHARACTERS = 64_000_000
 
 
 class Element:
@@ -367,11 +367,7 @@ def _placed(rows: list[list[Element]]) -> Iterator[list[tuple[int, int, list[str
 
 
 def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
-    """The rows' lines, with all cells of a column below each other.
-
-    Where that took far more spaces than the table has text (one very long cell above
-    thousands of short ones), cells are only kept apart.
-    """
+    """The rows' lines, with all cells of a column below each other, however long its longest cell is."""
     widths: dict[int, dict[int, int]] = {}
     for row in rows:
         for column, end, lines in row:
@@ -383,11 +379,6 @@ def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
         starts[column] = at = max(at, starts[column])
         for end, width in widths.get(column, {}).items():
             starts[end] = max(starts[end], at + width + 2)
-    lines = [line for row in rows for _, _, lines in row for line in lines]
-    written = sum(len(line) - line.count(" ") for line in lines)
-    padded = sum(starts[row[-1][0]] * max(len(lines) for _, _, lines in row) for row in rows if row)
-    if padded > PADDING + PADDING_SHARE * written:
-        starts = dict.fromkeys(starts, 0)
     found = []
     for row in rows:
         for i in range(max((len(lines) for _, _, lines in row), default=0)):
@@ -409,8 +400,14 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [page_text(h.as_py()) for h in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(texts, pa.string())], names=["page_id", "text"])
+            done, texts, size = 0, [], 0
+            for at, html in enumerate(batch.column("html"), 1):
+                texts.append(page_text(html.as_py()))
+                size += len(texts[-1])
+                if size > BATCH_CHARACTERS or at == batch.num_rows:  # aligned tables can be far longer than their pages
+                    ids = batch.column("page_id").slice(done, len(texts))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string())], names=["page_id", "text"])
+                    done, texts, size = at, [], 0
 
     return pages.select(F.col("page_id").cast("long"), F.col("html").cast("string")).mapInArrow(
         extract, "page_id long, text string"
