@@ -95,6 +95,22 @@ def test_clone_keeps_layout_and_rows(spark, tmp_dir):
     assert [c.name for c in spark.catalog.listColumns(f"{db}_c.b") if c.isPartition] == ["y", "m"]
 
 
+def test_clone_copies_without_a_shuffle_and_in_no_more_files(spark, tmp_dir):
+    db = new_db(spark, tmp_dir)
+    src = spark.range(4000).selectExpr("concat('o', id % 40) AS v", "int(id) AS n", "2020 AS y", "int(id % 12) AS m")
+    tables.write_bucketed(src, f"{db}.b", ["y", "m"], "v", 4, "n")
+    t = tables.create_table(spark, f"{db}.p", SCHEMA, partitioned_by=["y", "m"])
+    tables.overwrite_partitions(spark, t, src, ["y", "m"])
+    next_shuffle = spark.sparkContext._jsc.sc().newShuffleId
+    before = next_shuffle()
+    tables.clone_database(spark, db, f"{db}_c")
+    assert next_shuffle() == before + 1
+    for name in ("b", "p"):
+        assert sorted(spark.table(f"{db}_c.{name}").collect()) == sorted(spark.table(f"{db}.{name}").collect())
+        files = [len(spark.table(f"{d}.{name}").inputFiles()) for d in (db, f"{db}_c")]
+        assert files[1] <= files[0]
+
+
 def test_staging_load_is_repeatable_and_leaves_files(spark, tmp_dir):
     from stowage.plans import flight_tables as ft
 
