Log archive load (log_daily_archive): parse a delivery once and read only the days it touches

Symptom: each load parsed its delivery more than once and read the whole archive, so loads got dearer as the archive grew.
Evidence: 17 loads of a 404,000-line log read 20,988,164 rows, shuffled 434 MB and took 4166 JVM CPU seconds a GB; the plans held 72 exchanges.
Fix: write the parsed delivery to the work folder once, note its days during that write, and read just those partitions of the archive.
Effect: at 1 GB of input CPU 817 -> 581 s, shuffle 4.49 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 4.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 3478 -> 2124 s, shuffle 26.90 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 47.45 -> 26.04 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 772 -> 571 s, shuffle 4.49 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 4.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -8,7 +8,7 @@ Per-address counts rely on partial aggregation to absorb that address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.text import regex_group_array
@@ -350,15 +350,18 @@ def add_to_archive(spark: SparkSession, table: str, delivery: DataFrame) -> None
 
     A request is an event id with its line and is kept once, with its earliest
     arrival. Only the days that the delivery touches are read and rewritten, so late
-    arrivals join their day, and loading a delivery again changes nothing.
+    arrivals join their day, and loading a delivery again changes nothing. The delivery
+    is parsed once, into the work folder, and its days are noted on the way.
     """
     create_table(spark, table, ARCHIVE_SCHEMA, partitioned_by=["request_day"])
     new = timed_requests(delivery.select("event_id", "received_at", "line")).select(
         "event_id", "line", F.col("received_at").alias("first_received"), utc_date(F.col("at")).alias("request_day")
     )
-    days = new.select("request_day").distinct()
+    arrived, touched = work_dir(spark, "archive_delivery"), Observation()
+    new.observe(touched, F.collect_set("request_day").alias("days")).write.parquet(arrived)
     merged = (
-        spark.table(table).join(days, "request_day", "left_semi").select(*new.columns).union(new)
+        spark.table(table).where(F.col("request_day").isin(touched.get["days"])).select(*new.columns)
+        .union(spark.read.schema(new.schema).parquet(arrived))
         .groupBy("request_day", "event_id", "line").agg(F.min("first_received").alias("first_received"))
     )
     staged = work_dir(spark, "archive_days")  # the days read are about to be replaced
