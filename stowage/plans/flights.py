Missed connections (missed_connections): shuffle flights once by airport, day and slot

Symptom: counting connections moved far more data between tasks than it read.
Evidence: for 2,008,000 flights (0.05 GB) 287 MB were shuffled, as both sides were shuffled for counting and again for the join, with 3 copies of an arrival; this took 488 JVM CPU seconds a GB.
Fix: shuffle each side once by the join's keys, count equal minutes there with a window whose order the join reuses, and use slots of three hours instead of one, so an arrival is copied at most twice.
Effect: at 1 GB of input CPU 478 -> 422 s, shuffle 2.93 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 319 -> 369 MB; at 6 GB of input CPU 3532 -> 3079 s, shuffle 17.51 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 436 -> 218 MB; with hot keys, at 1 GB of input CPU 472 -> 408 s, shuffle 2.93 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 319 -> 369 MB.

@@ -9,7 +9,7 @@ iterates over the small table of distinct routes, not over flights.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -337,34 +337,51 @@ GROUP BY 1, 2, 3
 def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
     """Same-day connections per airport and month, and those missed by delays.
 
-    Flights of one airport and day are summed by scheduled and actual minute first, and
-    arrivals meet only departures in the hours they can connect to, so a busy hub makes
-    pairs of minutes, not of flights.
+    The day is cut into slots about as long as a connection may take, and an arrival
+    meets only departures in the slots it can connect to. Flights are shuffled once, by
+    airport, day and slot. Those with equal minutes are counted there before they meet,
+    so a busy hub makes pairs of minutes, not of flights.
     """
     def minute(c):
         return F.floor(F.col(c) / 100) * 60 + F.col(c) % 100
 
+    slot = max(longest, 60)
     day = ["year", "month", "dayofmonth"]
+    meeting = [*day, "airport", "slot"]
     arrivals = (
         flights.where((F.col("crsarrtime") > F.col("crsdeptime")) & F.col("arrdelay").isNotNull())
-        .groupBy(*day, F.col("dest").alias("airport"), minute("crsarrtime").alias("due"), (minute("crsarrtime") + F.col("arrdelay")).alias("came"))
-        .agg(F.count(F.lit(1)).alias("arriving"))
-        .withColumn("hour", F.explode(F.sequence(F.floor((F.col("due") + shortest) / 60), F.floor((F.col("due") + longest) / 60))))
+        .select(*day, F.col("dest").alias("airport"), minute("crsarrtime").alias("due"), (minute("crsarrtime") + F.col("arrdelay")).alias("came"))
+        .withColumn("slot", F.explode(F.sequence(F.floor((F.col("due") + shortest) / slot), F.floor((F.col("due") + longest) / slot))))
     )
     departures = (
         flights.where(F.col("depdelay").isNotNull())
-        .groupBy(*day, F.col("origin").alias("airport"), minute("crsdeptime").alias("planned"), (minute("crsdeptime") + F.col("depdelay")).alias("left"))
-        .agg(F.count(F.lit(1)).alias("leaving"))
-        .withColumn("hour", F.floor(F.col("planned") / 60))
+        .select(*day, F.col("origin").alias("airport"), minute("crsdeptime").alias("planned"), (minute("crsdeptime") + F.col("depdelay")).alias("left"))
+        .withColumn("slot", F.floor(F.col("planned") / slot))
     )
+    arrivals = _counted_in_place(arrivals.repartition(*meeting), [*meeting, "due", "came"], "arriving")
+    departures = _counted_in_place(departures.repartition(*meeting), [*meeting, "planned", "left"], "leaving")
     pairs = F.col("arriving") * F.col("leaving")
     return (
-        arrivals.join(departures, [*day, "airport", "hour"])
+        arrivals.join(departures, meeting)
         .where((F.col("planned") - F.col("due")).between(shortest, longest))
         .groupBy("airport", "year", "month")
         .agg(F.sum(pairs).alias("connections"), F.sum(F.when(F.col("came") > F.col("left"), pairs).otherwise(0)).alias("missed"))
     )
 
 
+def _counted_in_place(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """One row for each value of ``keys`` with its number of rows.
+
+    Unlike a grouped count this keeps the rows sorted by ``keys``, so a merge join on the
+    first of them needs no further sort, and no hash table is held beside it.
+    """
+    equal = Window.partitionBy(*keys).orderBy(keys[-1])
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.withColumn(count, F.count(F.lit(1)).over(whole)).withColumn("nth", F.row_number().over(equal))
+        .where(F.col("nth") == 1).drop("nth")
+    )
+
+
 def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_connections(read_table(spark, data_dir, "flights"))
